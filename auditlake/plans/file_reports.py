@@ -26,7 +26,7 @@ ORDERED_LOG_FILES_SQL = """
 SELECT log_file_path, log_file_date,
        CAST(row_number() OVER (ORDER BY log_file_date, log_file_path) AS INT) AS position
 FROM (SELECT log_file_path,
-             TRY_CAST(strptime(split_part(regexp_replace(file_name, '\\.[^.]*$', ''), '_', 2), '%Y%m%d') AS DATE)
+             CAST(try_strptime(split_part(regexp_replace(file_name, '\\.[^.]*$', ''), '_', 2), '%Y%m%d') AS DATE)
                AS log_file_date
       FROM pg_log_file
       WHERE regexp_matches(file_name, '^postgresql_.*\\.csv$'))

@@ -175,6 +175,7 @@ def load_files(
     database: str = C.DEFAULT_DATABASE,
     mode: str = A.STANDARD,
     on_invalid: str = STOP,
+    once_per_run: bool = False,
 ) -> LoadResult:
     """Load the given files' records into the store.
 
@@ -182,7 +183,9 @@ def load_files(
     ``stop``, a file holding a bad record and every later file are left out
     (earlier files load) and ``blocked_file`` names it; with ``skip_rows``,
     records missing a required field or holding an uncastable value are
-    dropped and every file loads.
+    dropped and every file loads. With ``once_per_run``, a file that already
+    has a ledger row for ``batch_time`` gets no second one, so replaying a run
+    with the same time leaves the ledger unchanged.
     """
     files = files.select("log_file_path", "log_file_date")
     n_files = files.count()
@@ -208,6 +211,9 @@ def load_files(
     counts = inserted_log.groupBy("log_file_path").agg(F.count(F.lit(1)).alias("inserted_rows"))
     previous = ledger_ops.last_batch_id(store.ledger())
     status_mode = files_ops.COMPAT if mode == A.COMPAT else files_ops.STANDARD
+    if once_per_run:
+        logged = store.ledger().filter(F.col("batch_time_ist") == ledger_ops.batch_time_literal(batch_time))
+        files = files.join(logged.select("log_file_path"), "log_file_path", "left_anti")
     entries = ledger_ops.ledger_entries(files, counts, previous, batch_time, batch_type, status_mode)
     entries = store.stage("ledger_entries", entries)
     store.append_ledger(entries)
@@ -259,3 +265,34 @@ def full_history_load(
     """Build the histories from every CSV log file as one batch, dropping invalid rows."""
     files = files_ops.discover_log_files(listing)
     return load_files(store, records, files, batch_time, batch_type, database, mode, SKIP_ROWS)
+
+
+def stage_clean_batch(store: HistoryStore, records: DataFrame, path: str, database: str = C.DEFAULT_DATABASE) -> DataFrame:
+    """Truncate-and-load the run's staging table with the clean rows of one file.
+
+    The staging table then holds exactly that file's rows kept by the database
+    filter, blanks cleaned; rows staged earlier in the run are gone.
+    """
+    one = records.filter(F.col("log_file_path") == F.lit(path))
+    return store.stage("staged_file", record_ops.clean_records(one, database))
+
+
+def validate_pending(
+    store: HistoryStore,
+    records: DataFrame,
+    listing: DataFrame,
+    database: str = C.DEFAULT_DATABASE,
+    mode: str = A.STANDARD,
+) -> tuple[DataFrame, str | None]:
+    """Validate the files a run would load and write their bad records to the run's quarantine table.
+
+    Returns the quarantined records (``log_file_path``, ``record_no``,
+    ``reason``, ``blocking``) and the path of the first file in load order that
+    would stop a load, or None.
+    """
+    watermark = ledger_ops.completed_watermark(store.ledger())
+    pending = files_ops.select_pending_files(files_ops.discover_log_files(listing), watermark)
+    pending = pending.select("log_file_path", "log_file_date")
+    batch = records_of_files(records, pending)
+    bad, blocking = validate_files(batch, pending, database, mode)
+    return store.stage("quarantine", bad), (blocking[1] if blocking else None)
