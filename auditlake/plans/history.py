@@ -18,6 +18,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from auditlake import schemas
 
@@ -43,6 +44,11 @@ class HistoryStore:
         self.location = location.rstrip("/")
         self.run_id = uuid.uuid4().hex[:12]
 
+    def begin_run(self) -> str:
+        """Start a new run: later staging tables go to a folder of their own."""
+        self.run_id = uuid.uuid4().hex[:12]
+        return self.run_id
+
     # -- paths -----------------------------------------------------------
     def path(self, table: str) -> str:
         return f"{self.location}/{table}"
@@ -87,14 +93,20 @@ class HistoryStore:
         return self.init_tables()
 
     # -- reads -----------------------------------------------------------
+    def _read(self, table: str, schema: T.StructType, partitioned: bool) -> DataFrame:
+        if partitioned:
+            schema = T.StructType(list(schema.fields) + [T.StructField(PARTITION_COLUMN, T.DateType())])
+        return self.spark.read.schema(schema).parquet(self.path(table))
+
     def log(self) -> DataFrame:
-        return self.spark.read.parquet(self.path(LOG_TABLE))
+        """The log history; ``log_date`` (the partition column) prunes reads by day."""
+        return self._read(LOG_TABLE, schemas.SERVER_LOG_SCHEMA, True)
 
     def audit(self) -> DataFrame:
-        return self.spark.read.parquet(self.path(AUDIT_TABLE))
+        return self._read(AUDIT_TABLE, schemas.AUDIT_LOG_SCHEMA, True)
 
     def ledger(self) -> DataFrame:
-        return self.spark.read.parquet(self.path(LEDGER_TABLE))
+        return self._read(LEDGER_TABLE, schemas.LEDGER_SCHEMA, False)
 
     def log_keys(self) -> DataFrame:
         return self.log().select(*schemas.KEY)
@@ -128,7 +140,7 @@ class HistoryStore:
         """
         path = self.staging_path(name)
         df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def drop_staging(self) -> None:
         """Remove this run's staging folder (made by this run only)."""

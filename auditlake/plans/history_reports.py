@@ -192,7 +192,7 @@ def out_of_hours_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 MULTI_RELATION_STATEMENTS_SQL = """
 SELECT session_id, statement_id, substatement_id, count(*) AS relations,
-       list_sort(list_distinct(list(object_name) FILTER (WHERE object_name IS NOT NULL))) AS objects,
+       list_sort(list_distinct(list(object_name))) AS objects,
        min(session_line_num) AS first_line
 FROM landed_audit
 GROUP BY 1, 2, 3

@@ -187,6 +187,7 @@ def load_files(
     has a ledger row for ``batch_time`` gets no second one, so replaying a run
     with the same time leaves the ledger unchanged.
     """
+    store.begin_run()
     files = files.select("log_file_path", "log_file_date")
     n_files = files.count()
     batch = store.stage("raw_batch", records_of_files(records, files, n_files))
