@@ -89,6 +89,24 @@ def insert_only(source: DataFrame, target_keys: DataFrame, n_source: int | None
     return source.join(target_keys, key, "left_anti")
 
 
+def history_keys_near(history: DataFrame, candidates: DataFrame, slack_days: int | None) -> DataFrame:
+    """History keys to probe: all of them, or with ``slack_days`` only the log-date partitions
+    within that many days of the candidates' log dates.
+
+    Pruning assumes a key's copies carry log times within the slack, which holds
+    for replayed files; it turns a scan of all history keys into a scan of a few
+    daily partitions.
+    """
+    keys = history.select(*schemas.KEY, "log_date")
+    if slack_days is None:
+        return keys.select(*schemas.KEY)
+    lo, hi = candidates.agg(F.min(F.to_date("log_time_ist")), F.max(F.to_date("log_time_ist"))).first()
+    if lo is None:
+        return keys.select(*schemas.KEY).limit(0)
+    window = F.col("log_date").between(F.lit(lo - dt.timedelta(days=slack_days)), F.lit(hi + dt.timedelta(days=slack_days)))
+    return keys.filter(window).select(*schemas.KEY)
+
+
 def clean_typed(batch: DataFrame, database: str) -> DataFrame:
     """Database filter, blank cleaning and typing of a raw batch."""
     clean = record_ops.clean_records(batch, database)
@@ -100,11 +118,13 @@ def valid_rows(typed: DataFrame) -> DataFrame:
     return record_ops.required_present(typed)
 
 
-def new_log_rows(store: HistoryStore, typed: DataFrame, batch_time: dt.datetime) -> DataFrame:
+def new_log_rows(
+    store: HistoryStore, typed: DataFrame, batch_time: dt.datetime, slack_days: int | None = None
+) -> DataFrame:
     """Log rows of a batch whose key the log history lacks, earliest file first, with age and lineage."""
     winners = record_ops.first_seen(valid_rows(typed))
     staged = store.stage("log_candidates", winners)
-    fresh = insert_only(staged, store.log_keys())
+    fresh = insert_only(staged, history_keys_near(store.log(), staged, slack_days))
     return fresh.select(
         *schemas.LOG_FIELD_NAMES,
         C.millis_between("session_start_time_ist", "log_time_ist").alias("duration_ms"),
@@ -113,13 +133,15 @@ def new_log_rows(store: HistoryStore, typed: DataFrame, batch_time: dt.datetime)
     )
 
 
-def new_audit_rows(store: HistoryStore, typed: DataFrame, batch_time: dt.datetime, mode: str) -> DataFrame:
+def new_audit_rows(
+    store: HistoryStore, typed: DataFrame, batch_time: dt.datetime, mode: str, slack_days: int | None = None
+) -> DataFrame:
     """Session-audit events of a batch whose key the audit history lacks, earliest file first."""
     events = audit_ops.audit_events(valid_rows(typed), mode).filter(~F.col("bad"))
     keep = ["file_date", "log_file_path", "record_no"] + schemas.AUDIT_EVENT_NAMES
     winners = record_ops.first_seen(events.select(*keep))
     staged = store.stage("audit_candidates", winners)
-    fresh = insert_only(staged, store.audit_keys())
+    fresh = insert_only(staged, history_keys_near(store.audit(), staged, slack_days))
     return fresh.select(
         *schemas.AUDIT_EVENT_NAMES,
         ledger_ops.batch_time_literal(batch_time).alias("batch_time_ist"),
@@ -127,16 +149,20 @@ def new_audit_rows(store: HistoryStore, typed: DataFrame, batch_time: dt.datetim
     )
 
 
-def merge_server_log(store: HistoryStore, typed: DataFrame, batch_time: dt.datetime) -> DataFrame:
+def merge_server_log(
+    store: HistoryStore, typed: DataFrame, batch_time: dt.datetime, slack_days: int | None = None
+) -> DataFrame:
     """Insert-only merge of a typed batch into the log history; returns the staged inserted rows."""
-    inserted = store.stage("inserted_log", new_log_rows(store, typed, batch_time))
+    inserted = store.stage("inserted_log", new_log_rows(store, typed, batch_time, slack_days))
     store.append_log(inserted)
     return inserted
 
 
-def merge_audit_log(store: HistoryStore, typed: DataFrame, batch_time: dt.datetime, mode: str = A.STANDARD) -> DataFrame:
+def merge_audit_log(
+    store: HistoryStore, typed: DataFrame, batch_time: dt.datetime, mode: str = A.STANDARD, slack_days: int | None = None
+) -> DataFrame:
     """Insert-only merge of a batch's session-audit events into the audit history."""
-    inserted = store.stage("inserted_audit", new_audit_rows(store, typed, batch_time, mode))
+    inserted = store.stage("inserted_audit", new_audit_rows(store, typed, batch_time, mode, slack_days))
     store.append_audit(inserted)
     return inserted
 
@@ -176,6 +202,7 @@ def load_files(
     mode: str = A.STANDARD,
     on_invalid: str = STOP,
     once_per_run: bool = False,
+    slack_days: int | None = None,
 ) -> LoadResult:
     """Load the given files' records into the store.
 
@@ -185,7 +212,9 @@ def load_files(
     records missing a required field or holding an uncastable value are
     dropped and every file loads. With ``once_per_run``, a file that already
     has a ledger row for ``batch_time`` gets no second one, so replaying a run
-    with the same time leaves the ledger unchanged.
+    with the same time leaves the ledger unchanged. ``slack_days`` limits the
+    history probe to nearby log-date partitions (see :func:`history_keys_near`);
+    by default all history keys are probed.
     """
     store.begin_run()
     files = files.select("log_file_path", "log_file_date")
@@ -206,8 +235,8 @@ def load_files(
         raise ValueError(f"unknown on_invalid policy {on_invalid!r}")
 
     typed = store.stage("clean_batch", clean_typed(batch, database))
-    inserted_log = merge_server_log(store, typed, batch_time)
-    inserted_audit = merge_audit_log(store, typed, batch_time, mode)
+    inserted_log = merge_server_log(store, typed, batch_time, slack_days)
+    inserted_audit = merge_audit_log(store, typed, batch_time, mode, slack_days)
 
     counts = inserted_log.groupBy("log_file_path").agg(F.count(F.lit(1)).alias("inserted_rows"))
     previous = ledger_ops.last_batch_id(store.ledger())

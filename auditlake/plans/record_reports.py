@@ -97,17 +97,21 @@ def recover_object_names(spark: SparkSession, tables_dir: str, database: str = C
     return recovered.select("log_file_path", "record_no", "command", "object_type", "object_name")
 
 
-def _first_seen_clean(records: DataFrame, database: str) -> DataFrame:
-    """Clean, fully typed rows, one per key, from the earliest file."""
+def _first_seen_clean(records: DataFrame, database: str, keep: list[str]) -> DataFrame:
+    """Clean, fully typed rows, one per key, from the earliest file, with the ``keep`` columns.
+
+    Validation reads every field; only the kept columns travel through the shuffle.
+    """
     clean = record_ops.clean_records(records, database)
     typed = record_ops.with_typed_fields(clean, flag="_corrupt")
-    valid = record_ops.required_present(typed).filter(~F.col("_corrupt")).drop("_corrupt")
-    return record_ops.first_seen(record_ops.with_file_order(valid))
+    valid = record_ops.required_present(typed).filter(~F.col("_corrupt"))
+    narrow = record_ops.with_file_order(valid).select(*schemas.KEY, "file_date", "log_file_path", "record_no", *keep)
+    return record_ops.first_seen(narrow)
 
 
 def audit_trail_from_records(spark: SparkSession, tables_dir: str, database: str = C.DEFAULT_DATABASE) -> DataFrame:
     """The audit trail built from raw records without history: clean rows with parsed session-audit fields."""
-    rows = _first_seen_clean(_records(spark, tables_dir), database)
+    rows = _first_seen_clean(_records(spark, tables_dir), database, ["log_time_ist", "user_name", "message", "error_severity"])
     payload = F.when(A.is_session_audit("message"), A.session_payload("message"))
     parsed = rows.withColumn("_a", A.parse_payload(payload, A.STANDARD))
     return parsed.select(

@@ -132,3 +132,14 @@ def test_full_history_load_drops_invalid_rows(spark, store):
     assert store.log().count() == 1
     assert [r.inserted_rows for r in res.ledger.collect()] == [1]
     assert F is not None
+
+
+def test_partition_pruned_probe_still_skips_replayed_keys(spark, store):
+    d1 = _rows(_path(D1), 1, 2, D1)
+    _run(spark, store, d1, [_path(D1)], D2)
+    replay = [dict(r, log_file_path=_path(D3)) for r in d1]
+    files = spark.createDataFrame([(_path(D3), D3)], "log_file_path string, log_file_date date")
+    res = L.load_files(store, records_df(spark, replay), files, dt.datetime(2024, 1, 4, 5), slack_days=1)
+    assert [r.inserted_rows for r in res.ledger.collect()] == [0]
+    probe = L.history_keys_near(store.log(), store.log(), 1)
+    assert "PartitionFilters: [isnotnull(log_date" in probe._jdf.queryExecution().executedPlan().toString()
