@@ -168,14 +168,18 @@ def merge_audit_log(
 
 
 def validate_files(
-    batch: DataFrame, files: DataFrame, database: str, mode: str
+    batch: DataFrame, files: DataFrame, database: str, mode: str, store: HistoryStore | None = None
 ) -> tuple[DataFrame, tuple[dt.date, str] | None]:
     """Bad records of a batch with their reasons, and the first file in load order holding any.
 
     Returns the bad records (``log_file_path``, ``record_no``, ``reason``,
-    ``blocking``) and the (date, path) of the blocking file, or None.
+    ``blocking``) and the (date, path) of the blocking file, or None. With a
+    ``store``, the bad records are written to the run's quarantine table once
+    and both results are read from it.
     """
     bad = quality.reasons(quality.record_problems(batch, database, mode))
+    if store is not None:
+        bad = store.stage("quarantine", bad)
     dated = bad.join(files.select("log_file_path", "log_file_date"), "log_file_path")
     first = dated.agg(F.min(F.struct("log_file_date", "log_file_path")).alias("f")).first()["f"]
     blocking = (first.log_file_date, first.log_file_path) if first is not None else None
@@ -224,8 +228,7 @@ def load_files(
     quarantine = None
     blocking = None
     if on_invalid == STOP:
-        quarantine, blocking = validate_files(batch, files, database, mode)
-        quarantine = store.stage("quarantine", quarantine)
+        quarantine, blocking = validate_files(batch, files, database, mode, store)
         files = files_before(files, blocking)
         batch = batch.join(F.broadcast(files.select("log_file_path")), "log_file_path") if blocking else batch
     elif on_invalid == SKIP_ROWS:
@@ -323,6 +326,7 @@ def validate_pending(
     watermark = ledger_ops.completed_watermark(store.ledger())
     pending = files_ops.select_pending_files(files_ops.discover_log_files(listing), watermark)
     pending = pending.select("log_file_path", "log_file_date")
-    batch = records_of_files(records, pending)
-    bad, blocking = validate_files(batch, pending, database, mode)
-    return store.stage("quarantine", bad), (blocking[1] if blocking else None)
+    store.begin_run()
+    batch = store.stage("raw_batch", records_of_files(records, pending))
+    bad, blocking = validate_files(batch, pending, database, mode, store)
+    return bad, (blocking[1] if blocking else None)

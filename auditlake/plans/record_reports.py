@@ -13,7 +13,6 @@ from auditlake import schemas
 from auditlake.functions import audit as A
 from auditlake.functions import columns as C
 from auditlake.operators import audit as audit_ops
-from auditlake.operators import files as files_ops
 from auditlake.operators import quality
 from auditlake.operators import records as record_ops
 from auditlake.sources import catalog
@@ -197,18 +196,3 @@ def late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
         "file_date",
         C.millis_between(midnight, F.col("t")).alias("lag_ms"),
     )
-
-
-def validate_records(
-    spark: SparkSession, tables_dir: str, files: DataFrame, database: str = C.DEFAULT_DATABASE, mode: str = A.STANDARD
-) -> tuple[DataFrame, str | None]:
-    """Bad records of the given files with reasons and the blocking flag, and the blocking file."""
-    from auditlake.plans.load import records_of_files, validate_files
-
-    batch = records_of_files(_records(spark, tables_dir), files)
-    bad, blocking = validate_files(batch, files, database, mode)
-    return bad, (blocking[1] if blocking else None)
-
-
-def listing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return files_ops.dated_log_files(catalog.listing(spark, tables_dir))
