@@ -1,4 +1,7 @@
-"""Builders of small raw-record tables for tests."""
+"""Builders of small raw-record tables for tests.
+
+All users, addresses, sessions and statements here are made up for the tests.
+"""
 
 from __future__ import annotations
 
