@@ -26,7 +26,7 @@ class ChunkTable:
         if self.held > self.max_bytes:
             self.table.clear()
             self.held = 0
-        new = list(set(chunks) - self.table.keys())
+        new = [chunk for chunk in set(chunks) if chunk not in self.table]
         if new:
             self.table.update(zip(new, self.segment(new), strict=True))
             self.held += ENTRY_BYTES * len(new) + 3 * sum(map(len, new))

@@ -53,7 +53,7 @@ class ByteEncoder:
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
         chunks = text.split(" ")
-        if len(text.split()) + text.count("\n") < len(chunks) or _touches_space(chunks):
+        if _touches_space(chunks):
             return self._segment([text])[0]
         return self.first.ids(chunks[:1]) + self.later.ids(chunks[1:])
 
