@@ -26,7 +26,15 @@ def session_audit_payloads(clean: DataFrame, keep: list[str] | None = None) -> D
 def parse_audit_events(payloads: DataFrame, mode: str = A.STANDARD, keep: list[str] | None = None) -> DataFrame:
     """Parse ``payload`` into the nine audit fields and a ``bad`` flag, keeping the ``keep`` columns."""
     keep = keep if keep is not None else [c for c in payloads.columns if c != "payload"]
-    parsed = payloads.select(*keep, A.parse_payload("payload", mode).alias("_audit"))
+    if mode == A.STANDARD:
+        # Generated columns are not merged into later filters, so each payload is read as CSV once.
+        fields = {f: f"_{f}" for f in [*schemas.AUDIT_PAYLOAD_FIELDS, A.CORRUPT_PAYLOAD]}
+        record = F.inline(F.array(A.payload_record(F.col("payload")))).alias(*fields.values())
+        raw = payloads.select(*keep, F.col("payload").isNull().alias("_missing"), record)
+        audit = A.typed_record({f: F.col(c) for f, c in fields.items()}, F.col("_missing"))
+        parsed = raw.select(*keep, audit.alias("_audit"))
+    else:
+        parsed = payloads.select(*keep, A.parse_payload("payload", mode).alias("_audit"))
     return parsed.select(*keep, *[F.col(f"_audit.{f}").alias(f) for f in schemas.AUDIT_PAYLOAD_FIELDS + ["bad"]])
 
 

@@ -80,16 +80,17 @@ def with_file_status(files: DataFrame, batch_time: dt.datetime, mode: str = STAN
     return files.withColumn("batch_status", status_of("log_file_date", batch_time.date(), mode))
 
 
-def missing_log_days(files: DataFrame) -> DataFrame:
+def missing_log_days(files: DataFrame, hosts: DataFrame) -> DataFrame:
     """Per host, the days between the earliest and latest file date (over all hosts) without a file.
 
+    ``hosts`` names the hosts to report on, as some may have no file with a valid date.
+
     The span is two scalars; each host expands it into its days, so rows grow
     with hosts and calendar days, not with log volume.
     """
     lo, hi = files.agg(F.min("log_file_date"), F.max("log_file_date")).first()
     if lo is None:
         return files.select("host_name", F.col("log_file_date").alias("day")).limit(0)
-    hosts = files.select("host_name").distinct()
-    grid = hosts.select("host_name", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("day"))
+    grid = hosts.select("host_name").distinct().select("host_name", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("day"))
     present = files.select("host_name", F.col("log_file_date").alias("day"))
     return grid.join(present, ["host_name", "day"], "left_anti")

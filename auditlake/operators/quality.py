@@ -25,13 +25,7 @@ def _names_where(conditions: list[tuple[str, object]]):
 def missing_required(database: str = C.DEFAULT_DATABASE):
     """Array of required fields that are null, or blank in a record kept by the database filter."""
     kept = C.in_target_database(database)
-    conds = []
-    for f in schemas.REQUIRED_LOG_FIELDS:
-        cond = F.col(f).isNull()
-        if f in schemas.TEXT_FIELDS:
-            cond = cond | (kept & C.is_blank(f))
-        conds.append((f, cond))
-    return _names_where(conds)
+    return _names_where([(f, F.col(f).isNull() | (kept & C.is_blank(f))) for f in schemas.REQUIRED_LOG_FIELDS])
 
 
 def bad_fields():

@@ -247,13 +247,16 @@ def multi_relation_statements(audit: DataFrame) -> DataFrame:
     return agg.filter(F.col("relations") >= 2)
 
 
-# Commas that separate CSV values: those followed by an even number of quotes.
-UNQUOTED_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
-
 def csv_values(text: str | Column) -> Column:
-    """Split a CSV record into its values, unquoting and unescaping quoted ones, no trimming."""
-    parts = F.split(C.col(text), UNQUOTED_COMMA)
+    """Split a CSV record into its values, unquoting and unescaping quoted ones, no trimming.
+
+    Between quotes, every other stretch of text lies outside of a quoted value. Only commas there separate
+    values; they become NUL characters, which PostgreSQL text cannot hold, and the text is split at those.
+    """
+    stretches = F.transform(
+        F.split(C.col(text), '"'), lambda part, i: F.when(i % 2 == 0, F.replace(part, F.lit(","), F.lit("\0"))).otherwise(part)
+    )
+    parts = F.split(F.array_join(stretches, '"'), "\0")
 
     def unquote(v: Column) -> Column:
         quoted = v.startswith('"') & v.endswith('"') & (F.length(v) >= 2)
@@ -309,32 +312,27 @@ def user_daily_activity(log: DataFrame, audit: DataFrame) -> DataFrame:
     )
 
 
-def global_sequence(df: DataFrame, order: list[Column], name: str = "seq", partitions: int | None = None) -> DataFrame:
+def global_sequence(df: DataFrame, bucket: Column, order: list[Column], name: str = "seq") -> DataFrame:
     """Number rows 1, 2, ... in a total order without moving all rows to one task.
 
-    Rows are range-partitioned and sorted on ``order``; each partition's row
-    count (one row per partition) gives its offset, and a row's number is its
-    partition's offset plus its position inside the partition. ``order`` must
-    be a total order (unique), so both passes see the same partitions.
+    ``bucket`` is a coarse value of each row that rises with ``order``, such as its hour. Rows are numbered
+    within their bucket, after the rows of all earlier buckets; only one count per bucket is added up in one task.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumns({"_pid": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_start"))
-    offsets = counts.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    )
-    numbered = tagged.join(F.broadcast(offsets.select("_pid", "_offset", "_start")), "_pid")
-    seq = (F.col("_offset") + F.col("_row") - F.col("_start") + 1).cast("bigint")
-    return numbered.withColumn(name, seq).drop("_pid", "_row", "_offset", "_start")
+    df = df.withColumn("_bucket", bucket)
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    counts = df.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(F.col("_bucket").alias("_of"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
+    numbered = df.withColumn("_within", within).join(offsets, F.col("_bucket").eqNullSafe(F.col("_of")))
+    seq = (F.col("_offset") + F.col("_within")).cast("bigint")
+    return numbered.withColumn(name, seq).drop("_bucket", "_of", "_offset", "_within")
 
 
 def ddl_change_log(log: DataFrame, audit: DataFrame) -> DataFrame:
     """Every DDL event in time order, numbered for change review."""
     events = audit_events_with_log(audit.filter(F.col("class") == "DDL"), log, ["log_time_ist", "user_name"])
     order = [F.col("log_time_ist"), F.col("session_id"), F.col("session_line_num")]
-    numbered = global_sequence(events, order, "seq")
+    numbered = global_sequence(events, hour_of("log_time_ist"), order)
     return numbered.select("seq", "log_time_ist", "user_name", "command", "object_type", "object_name", "statement")
 
 

@@ -80,8 +80,8 @@ def skipped_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def missing_log_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days in the span with no CSV log file for a host."""
-    files = files_ops.dated_log_files(_listing(spark, tables_dir))
-    return files_ops.missing_log_days(files)
+    listing = _listing(spark, tables_dir)
+    return files_ops.missing_log_days(files_ops.dated_log_files(listing), files_ops.discover_log_files(listing))
 
 
 INSERTED_PER_FILE_SQL = """

@@ -118,7 +118,8 @@ class HistoryStore:
     def _write(self, table: str, df: DataFrame, partitioned: bool, mode: str = "append") -> None:
         writer = df.write.mode(mode)
         if partitioned:
-            df = df.withColumn(PARTITION_COLUMN, F.to_date(F.col("log_time_ist")))
+            # A day's rows meet in few tasks, so each day gets few files; large days are split again.
+            df = df.withColumn(PARTITION_COLUMN, F.to_date(F.col("log_time_ist"))).hint("rebalance", PARTITION_COLUMN)
             writer = df.write.mode(mode).partitionBy(PARTITION_COLUMN)
         writer.parquet(self.path(table))
 
@@ -142,6 +143,12 @@ class HistoryStore:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def drop_staged(self, *names: str) -> None:
+        """Remove staging tables that this run wrote and no longer needs."""
+        fs, jvm = self._fs()
+        for name in names:
+            fs.delete(jvm.org.apache.hadoop.fs.Path(self.staging_path(name)), True)
+
     def drop_staging(self) -> None:
         """Remove this run's staging folder (made by this run only)."""
         fs, jvm = self._fs()

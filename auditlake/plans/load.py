@@ -137,7 +137,8 @@ def new_audit_rows(
     store: HistoryStore, typed: DataFrame, batch_time: dt.datetime, mode: str, slack_days: int | None = None
 ) -> DataFrame:
     """Session-audit events of a batch whose key the audit history lacks, earliest file first."""
-    events = audit_ops.audit_events(valid_rows(typed), mode).filter(~F.col("bad"))
+    keyed = typed.where(F.col("session_id").isNotNull() & F.col("session_line_num").isNotNull())
+    events = audit_ops.audit_events(keyed, mode).filter(~F.col("bad"))
     keep = ["file_date", "log_file_path", "record_no"] + schemas.AUDIT_EVENT_NAMES
     winners = record_ops.first_seen(events.select(*keep))
     staged = store.stage("audit_candidates", winners)
@@ -237,7 +238,8 @@ def load_files(
     else:
         raise ValueError(f"unknown on_invalid policy {on_invalid!r}")
 
-    typed = store.stage("clean_batch", clean_typed(batch, database))
+    typed = clean_typed(batch, database)
+    typed = store.stage("clean_batch", valid_rows(typed) if on_invalid == SKIP_ROWS else typed)
     inserted_log = merge_server_log(store, typed, batch_time, slack_days)
     inserted_audit = merge_audit_log(store, typed, batch_time, mode, slack_days)
 
@@ -250,6 +252,7 @@ def load_files(
     entries = ledger_ops.ledger_entries(files, counts, previous, batch_time, batch_type, status_mode)
     entries = store.stage("ledger_entries", entries)
     store.append_ledger(entries)
+    store.drop_staged("raw_batch", "clean_batch", "log_candidates", "audit_candidates")
     return LoadResult(entries, inserted_log, inserted_audit, quarantine, blocking[1] if blocking else None, batch_time)
 
 

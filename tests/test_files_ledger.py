@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from auditlake.operators import files as files_ops
 from auditlake.operators import ledger as ledger_ops
@@ -70,10 +69,24 @@ def test_ledger_entries_ids_counts_and_time(spark):
 
 def test_missing_days(spark):
     listing = spark.createDataFrame(
-        [("/h1/postgresql_20240101.csv", "h1"), ("/h1/postgresql_20240104.csv", "h1"), ("/h2/postgresql_20240102.csv", "h2")],
+        [("/h1/postgresql_20240101.csv", "h1"), ("/h1/postgresql_20240104.csv", "h1"), ("/h2/postgresql_20240102.csv", "h2"), ("/h3/postgresql_20249999.csv", "h3")],
         "log_file_path string, host_name string",
     )
     files = files_ops.dated_log_files(listing)
-    got = sorted((r.host_name, r.day.day) for r in files_ops.missing_log_days(files).collect())
-    assert got == [("h1", 2), ("h1", 3), ("h2", 1), ("h2", 3), ("h2", 4)]
-    assert F is not None
+    got = sorted((r.host_name, r.day.day) for r in files_ops.missing_log_days(files, listing).collect())
+    assert got == [("h1", 2), ("h1", 3), ("h2", 1), ("h2", 3), ("h2", 4), ("h3", 1), ("h3", 2), ("h3", 3), ("h3", 4)]
+
+
+def test_run_report_labels_one_runs_rows_in_order(spark):
+    files = spark.createDataFrame(
+        [("/p/postgresql_20240102.csv", dt.date(2024, 1, 2)), ("/p/postgresql_20240101.csv", dt.date(2024, 1, 1))],
+        "log_file_path string, log_file_date date",
+    )
+    run, other = dt.datetime(2024, 1, 2, 5), dt.datetime(2024, 1, 3, 5)
+    ledger = ledger_ops.ledger_entries(files, None, 0, run, "AUTO").union(ledger_ops.ledger_entries(files, None, 2, other, "AUTO"))
+    report = ledger_ops.run_report(ledger, run)
+    assert report.columns == ["Batch ID", "Log File Date", "Log File Name", "Inserted Rows", "Log Status"]
+    assert [tuple(r) for r in report.collect()] == [
+        (1, "2024-01-01", "/p/postgresql_20240101.csv", 0, "COMPLETE"),
+        (2, "2024-01-02", "/p/postgresql_20240102.csv", 0, "ON-GOING"),
+    ]

@@ -143,3 +143,27 @@ def test_partition_pruned_probe_still_skips_replayed_keys(spark, store):
     assert [r.inserted_rows for r in res.ledger.collect()] == [0]
     probe = L.history_keys_near(store.log(), store.log(), 1)
     assert "PartitionFilters: [isnotnull(log_date" in probe._jdf.queryExecution().executedPlan().toString()
+
+
+def test_audit_merge_takes_events_whose_log_row_lacks_a_field(spark, store):
+    rows = _rows(_path(D1), 1, 2, D1, audit=True)
+    rows[0]["location"] = None
+    batch = L.records_of_files(records_df(spark, rows), spark.createDataFrame([(_path(D1), D1)], "log_file_path string, log_file_date date"))
+    inserted = L.merge_audit_log(store, L.clean_typed(batch, "appdb"), dt.datetime(2024, 1, 2, 5))
+    assert sorted(r.session_line_num for r in inserted.collect()) == [1, 2]
+
+
+def test_insert_only_is_the_same_for_large_batches(spark, monkeypatch):
+    keys = "session_id string, session_line_num long"
+    source, target = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1)], keys), spark.createDataFrame([("a", 2)], keys)
+    small = sorted(map(tuple, L.insert_only(source, target).collect()))
+    monkeypatch.setattr(L, "BROADCAST_KEY_LIMIT", 0)
+    assert sorted(map(tuple, L.insert_only(source, target).collect())) == small == [("a", 1), ("b", 1)]
+
+
+def test_a_load_writes_few_files_a_day_and_leaves_no_raw_copies(spark, store):
+    rows = _rows(_path(D1), 1, 50, D1)
+    _run(spark, store, rows, [_path(D1)], D2)
+    days = store.log().selectExpr("log_date", "_metadata.file_name f").groupBy("log_date").agg(F.count_distinct("f").alias("n"))
+    assert [r.n for r in days.collect()] == [1]
+    assert not store._exists(store.staging_path("raw_batch").removeprefix(store.location + "/"))

@@ -118,3 +118,11 @@ def test_conflicting_replays(spark):
     ]
     out = quality.conflicting_replays(records_df(spark, rows)).collect()
     assert [(r.session_line_num, r.versions, r.files) for r in out] == [("2", 2, 2)]
+
+
+def test_blank_process_id_counts_as_missing(spark):
+    rows = [record("/l/postgresql_20250310.csv", 1, process_id=""), record("/l/postgresql_20250310.csv", 2, session_line_num="2")]
+    got = quality.null_violations(records_df(spark, rows), "appdb").collect()
+    assert [(r.record_no, r.missing) for r in got] == [(1, ["process_id"])]
+    reasons = quality.reasons(quality.record_problems(records_df(spark, rows), "appdb")).collect()
+    assert [(r.record_no, r.reason) for r in reasons if "null" in r.reason] == [(1, "null,cast")]

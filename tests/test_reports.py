@@ -34,11 +34,26 @@ def test_global_sequence_matches_a_single_window(spark):
     rows = [(rnd.randint(0, 50), f"s{rnd.randint(0, 9)}", i) for i in range(500)]
     df = spark.createDataFrame(rows, "t int, sid string, line int")
     order = [F.col("t"), F.col("sid"), F.col("line")]
-    got = {(r.t, r.sid, r.line): r.seq for r in R.global_sequence(df, order, "seq", partitions=7).collect()}
+    got = {(r.t, r.sid, r.line): r.seq for r in R.global_sequence(df, F.col("t"), order).collect()}
     ref = {(r.t, r.sid, r.line): r.rn for r in df.withColumn("rn", F.row_number().over(Window.orderBy(*order))).collect()}
     assert got == ref
 
 
+def test_global_sequence_has_no_gaps_on_many_rows(spark):
+    rows = spark.range(0, 400_000, 1, 8).withColumn("t", F.xxhash64("id") % 5_000)
+    numbered = R.global_sequence(rows, F.floor(F.col("t") / 100), [F.col("t"), F.col("id")])
+    found = numbered.withColumn("before", F.lag(F.struct("t", "id")).over(Window.partitionBy(F.floor(F.col("t") / 100)).orderBy("seq")))
+    wrong = F.count_if(F.col("before") > F.struct("t", "id"))
+    got = found.agg(F.count_distinct("seq"), F.min("seq"), F.max("seq"), wrong).first()
+    assert tuple(got) == (400_000, 1, 400_000, 0)
+
+
+def test_statement_parameters_with_very_many_quoted_values(spark):
+    audit = spark.createDataFrame([("s", 1, ",".join(['"a,b"'] * 100_000))], "session_id string, session_line_num long, parameters string")
+    got = R.statement_parameters(audit).agg(F.count("*"), F.max("position"), F.min("value"), F.max("value")).first()
+    assert tuple(got) == (100_000, 100_000, "a,b", "a,b")
+
+
 def test_quantiles_within_rank_tolerance(spark):
     log = spark.read.parquet(f"{tables_dir('sf0.01')}/landed_log.parquet")
     got = {r.user_name: r for r in R.session_age_quantiles(log).collect()}
