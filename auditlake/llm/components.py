@@ -36,7 +36,7 @@ def least_reachable(links: DataFrame) -> DataFrame:
     node with very many of them is split like any skewed key.
     """
     before = None
-    links = links.select("a", "b").where(F.col("a") != F.col("b")).distinct()
+    links = stored(links.select("a", "b").where(F.col("a") != F.col("b")).distinct(), "links")
     while True:
         links = stored(_toward_least(_toward_least(links, both_ways=True), both_ways=False), "links")
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

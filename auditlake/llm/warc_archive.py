@@ -26,6 +26,7 @@ from auditlake.llm.work_tables import stored, work_folder
 
 RANGE_BYTES = 8 << 20
 GAP_BYTES = 64 << 10
+TASK_BYTES = 32 << 20
 PAGE_URN = "urn:page:"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX = (
@@ -154,6 +155,9 @@ def read_records(selected: DataFrame) -> DataFrame:
     """
     near = F.floor(F.col("offset") / RANGE_BYTES)
     groups = selected.groupBy("archive", near.alias("near")).agg(F.sort_array(F.collect_list(F.struct("offset", "length"))).alias("records"))
+    # The groups are small rows that stand for much data, so their own size must not decide on the tasks.
+    total = selected.agg(F.sum("length")).first()[0] or 0
+    groups = groups.repartition(total // TASK_BYTES + 1, "archive", "near")
     names = [field.split()[0] for field in RECORDS.split(", ")]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
