@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from auditlake import schemas
+from auditlake.operators import reports
 
 LOG_TABLE = "landed_log"
 AUDIT_TABLE = "landed_audit"
@@ -108,6 +109,10 @@ class HistoryStore:
     def ledger(self) -> DataFrame:
         return self._read(LEDGER_TABLE, schemas.LEDGER_SCHEMA, False)
 
+    def audit_trail(self) -> DataFrame:
+        """The audit trail over this store's histories: every log row with its audit event and error fields."""
+        return reports.audit_trail(self.log(), self.audit())
+
     def log_keys(self) -> DataFrame:
         return self.log().select(*schemas.KEY)
 

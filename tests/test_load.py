@@ -54,6 +54,7 @@ def test_first_load_reload_and_growth(spark, store):
     ledger, _ = _run(spark, store, d1 + d2, [_path(D1), _path(D2)], D2)
     assert ledger == [(_path(D1), 3, "COMPLETE", 1), (_path(D2), 2, "ON-GOING", 2)]
     lineage = sorted(r.batch_time_ist for r in store.log().collect())
+    assert sorted(r.session_line_num for r in store.audit_trail().collect()) == [1, 2, 3, 10, 11]
 
     ledger, _ = _run(spark, store, d1 + d2, [_path(D1), _path(D2)], D2)
     assert [(p, n, s) for p, n, s, _ in ledger] == [(_path(D2), 0, "ON-GOING")]
