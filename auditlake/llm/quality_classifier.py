@@ -29,7 +29,7 @@ def features(m: Measures) -> np.ndarray:
         np.log1p(m.n_words), m.word_chars / words, m.n_symbols / words, m.marks / words, m.capitals / letters,
         m.foreign / letters, m.digits / chars, letters / chars, m.n_dup_lines / np.maximum(m.n_lines, 1),
         m.n_lines / words, m.n_repeat_words / words, m.n_distinct_words / words, m.most_frequent / words,
-    ]
+    ]
     return np.column_stack(columns).astype(np.float32)
 
 
