@@ -118,9 +118,10 @@ def orphan_audit_rows(audit_history: DataFrame, log_history: DataFrame) -> DataF
 def conflicting_replays(records: DataFrame) -> DataFrame:
     """Keys held by several records whose 26 fields differ (nulls equal), with version and file counts.
 
-    Contents are compared as a struct of the fields, where nulls are equal.
+    Contents are compared by a digest of all fields, nulls included, so whole records are never shuffled.
     """
-    content = F.struct(*[F.col(c) for c in schemas.LOG_FIELD_NAMES])
+    fields = F.struct(*[F.col(c) for c in schemas.LOG_FIELD_NAMES])
+    content = F.sha2(F.to_json(fields, {"ignoreNullFields": "false"}), 256)
     versions = records.select("session_id", "session_line_num", "log_file_path", content.alias("content"))
     per_key = versions.groupBy("session_id", "session_line_num").agg(
         F.count_distinct("content").alias("versions"),
