@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from auditlake.operators import quality
+from auditlake.operators import privileges, quality
 from auditlake.operators import reports as R
 from auditlake.sources import catalog
 
@@ -377,3 +377,8 @@ def orphan_audit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit history rows with no parent log row."""
     orphans = quality.orphan_audit_rows(_audit(spark, tables_dir), _log(spark, tables_dir))
     return orphans.select("session_id", "session_line_num", "log_file_path")
+
+
+def current_privileges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who holds which privilege on which object now, as far as the audited grants and revokes show."""
+    return privileges.current_privileges(catalog.audit_history(spark, tables_dir), catalog.log_history(spark, tables_dir))
