@@ -8,7 +8,7 @@ audit rows without a parent log row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlake import schemas
@@ -110,6 +110,23 @@ def reasons(problems: DataFrame) -> DataFrame:
     return bad.select("log_file_path", "record_no", reason.alias("reason"))
 
 
+def problems_per_file(problems: DataFrame, files: DataFrame) -> DataFrame:
+    """Per file, its bad records by reason and in all, and whether it is the first file in load order to have any.
+
+    ``files`` has ``log_file_path`` and ``log_file_date``; files without bad records get zeros. The window runs over
+    the files, one row each.
+    """
+    kinds = ["null", "cast", "duplicate", "audit"]
+    bad = F.greatest(*kinds)
+    counts = [F.count_if(F.col(k)).alias(f"{k}_records") for k in kinds] + [F.count_if(bad).alias("bad_records")]
+    names = [f"{k}_records" for k in [*kinds, "bad"]]
+    listed = files.select("log_file_path", "log_file_date")
+    per_file = listed.join(problems.groupBy("log_file_path").agg(*counts), "log_file_path", "left").fillna(0, names)
+    place = F.struct("log_file_date", "log_file_path")
+    first_bad = F.min(F.when(F.col("bad_records") > 0, place)).over(Window.partitionBy())
+    return per_file.select("log_file_path", "log_file_date", *names, F.coalesce(place == first_bad, F.lit(False)).alias("blocked"))
+
+
 def orphan_audit_rows(audit_history: DataFrame, log_history: DataFrame) -> DataFrame:
     """Audit rows whose key has no row in the log history."""
     return audit_history.join(log_history.select(*schemas.KEY), schemas.KEY, "left_anti")

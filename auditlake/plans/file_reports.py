@@ -7,8 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auditlake.functions import columns as C
 from auditlake.operators import files as files_ops
 from auditlake.operators import ledger as ledger_ops
+from auditlake.operators import quality
+from auditlake.plans.load import records_of_files
 from auditlake.sources import catalog
 
 
@@ -70,6 +73,14 @@ def file_status(spark: SparkSession, tables_dir: str, batch_time: dt.datetime, m
     return files_ops.with_file_status(files, batch_time, mode).select("log_file_path", "log_file_date", "batch_status")
 
 
+def quarantine_summary(spark: SparkSession, tables_dir: str, database: str = C.DEFAULT_DATABASE) -> DataFrame:
+    """For each file that the next run reads, how many bad records it holds by reason and whether it would stop the run."""
+    watermark = ledger_ops.completed_watermark(catalog.ledger(spark, tables_dir))
+    pending = files_ops.select_pending_files(files_ops.dated_log_files(_listing(spark, tables_dir)), watermark)
+    batch = records_of_files(catalog.records(spark, tables_dir), pending)
+    return quality.problems_per_file(quality.record_problems(batch, database), pending)
+
+
 def skipped_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """CSV log files no run has recorded that the watermark would skip."""
     ledger = catalog.ledger(spark, tables_dir)

@@ -10,6 +10,10 @@ Layout under one location::
 Histories are insert-only: a run appends new rows and never rewrites old
 ones, so a crash leaves at most whole committed appends behind and a rerun
 repairs the rest. Staging tables live in a folder owned by one run.
+
+A reset or repair puts a new version of a table beside the old one, in
+``<table>.v2`` and so on. The newest version counts; older ones stay until
+an administrator deletes them, so running readers are not disturbed.
 """
 
 from __future__ import annotations
@@ -28,13 +32,13 @@ AUDIT_TABLE = "landed_audit"
 LEDGER_TABLE = "load_ledger"
 PARTITION_COLUMN = "log_date"
 
-
-def _log_columns() -> list[str]:
-    return schemas.SERVER_LOG_SCHEMA.fieldNames()
-
-
-def _audit_columns() -> list[str]:
-    return schemas.AUDIT_LOG_SCHEMA.fieldNames()
+# Each table's schema and whether it is partitioned, in the order in which a reset empties them: with the
+# ledger gone first, a load after an interrupted reset reads every file again.
+TABLES = {
+    LEDGER_TABLE: (schemas.LEDGER_SCHEMA, False),
+    AUDIT_TABLE: (schemas.AUDIT_LOG_SCHEMA, True),
+    LOG_TABLE: (schemas.SERVER_LOG_SCHEMA, True),
+}
 
 
 class HistoryStore:
@@ -44,6 +48,7 @@ class HistoryStore:
         self.spark = spark
         self.location = location.rstrip("/")
         self.run_id = uuid.uuid4().hex[:12]
+        self.versions = self._newest_versions()
 
     def begin_run(self) -> str:
         """Start a new run: later staging tables go to a folder of their own."""
@@ -52,7 +57,16 @@ class HistoryStore:
 
     # -- paths -----------------------------------------------------------
     def path(self, table: str) -> str:
-        return f"{self.location}/{table}"
+        version = self.versions.get(table, 1)
+        return f"{self.location}/{table}" if version == 1 else f"{self.location}/{table}.v{version}"
+
+    def _newest_versions(self) -> dict[str, int]:
+        """The newest version of each table that was ever replaced."""
+        fs, jvm = self._fs()
+        root = jvm.org.apache.hadoop.fs.Path(self.location)
+        names = [f.getPath().getName() for f in fs.listStatus(root)] if fs.exists(root) else []
+        numbered = (name.rpartition(".v") for name in names)
+        return dict(sorted((table, int(number)) for table, _, number in numbered if table in TABLES and number.isdigit()))
 
     def staging_path(self, name: str) -> str:
         return f"{self.location}/_staging/{self.run_id}/{name}"
@@ -70,15 +84,16 @@ class HistoryStore:
     # -- creation --------------------------------------------------------
     def init_tables(self) -> "HistoryStore":
         """Create any missing table empty. Existing tables are left as they are."""
-        empty = {
-            LOG_TABLE: (schemas.SERVER_LOG_SCHEMA, True),
-            AUDIT_TABLE: (schemas.AUDIT_LOG_SCHEMA, True),
-            LEDGER_TABLE: (schemas.LEDGER_SCHEMA, False),
-        }
-        for table, (schema, partitioned) in empty.items():
+        for table, (schema, _) in TABLES.items():
             if not self._exists(table):
-                df = self.spark.createDataFrame([], schema)
-                self._write(table, df, partitioned, mode="append")
+                self._write(table, self.spark.createDataFrame([], schema))
+        return self
+
+    def reset(self) -> "HistoryStore":
+        """Start all tables anew and empty, so that no earlier key or run counts."""
+        self.begin_run()
+        for table, (schema, _) in TABLES.items():
+            self.replace(table, self.spark.createDataFrame([], schema))
         return self
 
     def adopt(
@@ -94,48 +109,61 @@ class HistoryStore:
         return self.init_tables()
 
     # -- reads -----------------------------------------------------------
-    def _read(self, table: str, schema: T.StructType, partitioned: bool) -> DataFrame:
+    def _read(self, table: str) -> DataFrame:
+        schema, partitioned = TABLES[table]
         if partitioned:
             schema = T.StructType(list(schema.fields) + [T.StructField(PARTITION_COLUMN, T.DateType())])
         return self.spark.read.schema(schema).parquet(self.path(table))
 
     def log(self) -> DataFrame:
         """The log history; ``log_date`` (the partition column) prunes reads by day."""
-        return self._read(LOG_TABLE, schemas.SERVER_LOG_SCHEMA, True)
+        return self._read(LOG_TABLE)
 
     def audit(self) -> DataFrame:
-        return self._read(AUDIT_TABLE, schemas.AUDIT_LOG_SCHEMA, True)
+        return self._read(AUDIT_TABLE)
 
     def ledger(self) -> DataFrame:
-        return self._read(LEDGER_TABLE, schemas.LEDGER_SCHEMA, False)
+        return self._read(LEDGER_TABLE)
 
     def audit_trail(self) -> DataFrame:
         """The audit trail over this store's histories: every log row with its audit event and error fields."""
         return reports.audit_trail(self.log(), self.audit())
 
-    def log_keys(self) -> DataFrame:
-        return self.log().select(*schemas.KEY)
-
-    def audit_keys(self) -> DataFrame:
-        return self.audit().select(*schemas.KEY)
+    def create_view(self, name: str = "audit_trail") -> DataFrame:
+        """Name the audit trail for SQL queries of this session. Call it again to see later loads."""
+        self.audit_trail().createOrReplaceTempView(name)
+        return self.spark.table(name)
 
     # -- writes ----------------------------------------------------------
-    def _write(self, table: str, df: DataFrame, partitioned: bool, mode: str = "append") -> None:
-        writer = df.write.mode(mode)
+    def _write(self, table: str, rows: DataFrame, path: str | None = None) -> None:
+        schema, partitioned = TABLES[table]
+        rows = rows.select(*schema.fieldNames())
         if partitioned:
             # A day's rows meet in few tasks, so each day gets few files; large days are split again.
-            df = df.withColumn(PARTITION_COLUMN, F.to_date(F.col("log_time_ist"))).hint("rebalance", PARTITION_COLUMN)
-            writer = df.write.mode(mode).partitionBy(PARTITION_COLUMN)
-        writer.parquet(self.path(table))
+            rows = rows.withColumn(PARTITION_COLUMN, F.to_date(F.col("log_time_ist"))).hint("rebalance", PARTITION_COLUMN)
+        writer = rows.write.mode("append")
+        writer = writer.partitionBy(PARTITION_COLUMN) if partitioned else writer
+        writer.parquet(path or self.path(table))
 
     def append_log(self, rows: DataFrame) -> None:
-        self._write(LOG_TABLE, rows.select(*_log_columns()), partitioned=True)
+        self._write(LOG_TABLE, rows)
 
     def append_audit(self, rows: DataFrame) -> None:
-        self._write(AUDIT_TABLE, rows.select(*_audit_columns()), partitioned=True)
+        self._write(AUDIT_TABLE, rows)
 
     def append_ledger(self, rows: DataFrame) -> None:
-        self._write(LEDGER_TABLE, rows.select(*schemas.LEDGER_COLUMNS), partitioned=False)
+        self._write(LEDGER_TABLE, rows)
+
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Make ``rows`` the table's new version. It is written aside first, so a crash leaves the old version in use."""
+        version = self.versions.get(table, 1) + 1
+        aside = self.staging_path(f"{table}.v{version}")
+        self._write(table, rows, aside)
+        fs, jvm = self._fs()
+        source, target = (jvm.org.apache.hadoop.fs.Path(p) for p in (aside, f"{self.location}/{table}.v{version}"))
+        if fs.exists(target) or not fs.rename(source, target):
+            raise RuntimeError(f"{target.toString()} was made by another run")
+        self.versions[table] = version
 
     def stage(self, name: str, df: DataFrame) -> DataFrame:
         """Truncate-and-load staging table ``name`` of this run, then read it back.

@@ -89,22 +89,15 @@ def insert_only(source: DataFrame, target_keys: DataFrame, n_source: int | None
     return source.join(target_keys, key, "left_anti")
 
 
-def history_keys_near(history: DataFrame, candidates: DataFrame, slack_days: int | None) -> DataFrame:
-    """History keys to probe: all of them, or with ``slack_days`` only the log-date partitions
-    within that many days of the candidates' log dates.
+def unseen(staged: DataFrame, history: DataFrame) -> DataFrame:
+    """Staged rows whose key the history lacks.
 
-    Pruning assumes a key's copies carry log times within the slack, which holds
-    for replayed files; it turns a scan of all history keys into a scan of a few
-    daily partitions.
+    Only session ids within the batch's range are looked up. An id begins with its session's start time, so the
+    statistics of Parquet files rule out most of a history that is stored by day.
     """
-    keys = history.select(*schemas.KEY, "log_date")
-    if slack_days is None:
-        return keys.select(*schemas.KEY)
-    lo, hi = candidates.agg(F.min(F.to_date("log_time_ist")), F.max(F.to_date("log_time_ist"))).first()
-    if lo is None:
-        return keys.select(*schemas.KEY).limit(0)
-    window = F.col("log_date").between(F.lit(lo - dt.timedelta(days=slack_days)), F.lit(hi + dt.timedelta(days=slack_days)))
-    return keys.filter(window).select(*schemas.KEY)
+    n, first, last = staged.agg(F.count("*"), F.min("session_id"), F.max("session_id")).first()
+    near = history.where(F.col("session_id").between(F.lit(first), F.lit(last)))
+    return insert_only(staged, near.select(*schemas.KEY), n)
 
 
 def clean_typed(batch: DataFrame, database: str) -> DataFrame:
@@ -118,13 +111,11 @@ def valid_rows(typed: DataFrame) -> DataFrame:
     return record_ops.required_present(typed)
 
 
-def new_log_rows(
-    store: HistoryStore, typed: DataFrame, batch_time: dt.datetime, slack_days: int | None = None
-) -> DataFrame:
+def new_log_rows(store: HistoryStore, typed: DataFrame, batch_time: dt.datetime) -> DataFrame:
     """Log rows of a batch whose key the log history lacks, earliest file first, with age and lineage."""
     winners = record_ops.first_seen(valid_rows(typed))
     staged = store.stage("log_candidates", winners)
-    fresh = insert_only(staged, history_keys_near(store.log(), staged, slack_days))
+    fresh = unseen(staged, store.log())
     return fresh.select(
         *schemas.LOG_FIELD_NAMES,
         C.millis_between("session_start_time_ist", "log_time_ist").alias("duration_ms"),
@@ -133,16 +124,14 @@ def new_log_rows(
     )
 
 
-def new_audit_rows(
-    store: HistoryStore, typed: DataFrame, batch_time: dt.datetime, mode: str, slack_days: int | None = None
-) -> DataFrame:
+def new_audit_rows(store: HistoryStore, typed: DataFrame, batch_time: dt.datetime, mode: str) -> DataFrame:
     """Session-audit events of a batch whose key the audit history lacks, earliest file first."""
     keyed = typed.where(F.col("session_id").isNotNull() & F.col("session_line_num").isNotNull())
     events = audit_ops.audit_events(keyed, mode).filter(~F.col("bad"))
     keep = ["file_date", "log_file_path", "record_no"] + schemas.AUDIT_EVENT_NAMES
     winners = record_ops.first_seen(events.select(*keep))
     staged = store.stage("audit_candidates", winners)
-    fresh = insert_only(staged, history_keys_near(store.audit(), staged, slack_days))
+    fresh = unseen(staged, store.audit())
     return fresh.select(
         *schemas.AUDIT_EVENT_NAMES,
         ledger_ops.batch_time_literal(batch_time).alias("batch_time_ist"),
@@ -150,20 +139,16 @@ def new_audit_rows(
     )
 
 
-def merge_server_log(
-    store: HistoryStore, typed: DataFrame, batch_time: dt.datetime, slack_days: int | None = None
-) -> DataFrame:
+def merge_server_log(store: HistoryStore, typed: DataFrame, batch_time: dt.datetime) -> DataFrame:
     """Insert-only merge of a typed batch into the log history; returns the staged inserted rows."""
-    inserted = store.stage("inserted_log", new_log_rows(store, typed, batch_time, slack_days))
+    inserted = store.stage("inserted_log", new_log_rows(store, typed, batch_time))
     store.append_log(inserted)
     return inserted
 
 
-def merge_audit_log(
-    store: HistoryStore, typed: DataFrame, batch_time: dt.datetime, mode: str = A.STANDARD, slack_days: int | None = None
-) -> DataFrame:
+def merge_audit_log(store: HistoryStore, typed: DataFrame, batch_time: dt.datetime, mode: str = A.STANDARD) -> DataFrame:
     """Insert-only merge of a batch's session-audit events into the audit history."""
-    inserted = store.stage("inserted_audit", new_audit_rows(store, typed, batch_time, mode, slack_days))
+    inserted = store.stage("inserted_audit", new_audit_rows(store, typed, batch_time, mode))
     store.append_audit(inserted)
     return inserted
 
@@ -207,7 +192,6 @@ def load_files(
     mode: str = A.STANDARD,
     on_invalid: str = STOP,
     once_per_run: bool = False,
-    slack_days: int | None = None,
 ) -> LoadResult:
     """Load the given files' records into the store.
 
@@ -217,9 +201,7 @@ def load_files(
     records missing a required field or holding an uncastable value are
     dropped and every file loads. With ``once_per_run``, a file that already
     has a ledger row for ``batch_time`` gets no second one, so replaying a run
-    with the same time leaves the ledger unchanged. ``slack_days`` limits the
-    history probe to nearby log-date partitions (see :func:`history_keys_near`);
-    by default all history keys are probed.
+    with the same time leaves the ledger unchanged.
     """
     store.begin_run()
     files = files.select("log_file_path", "log_file_date")
@@ -240,8 +222,8 @@ def load_files(
 
     typed = clean_typed(batch, database)
     typed = store.stage("clean_batch", valid_rows(typed) if on_invalid == SKIP_ROWS else typed)
-    inserted_log = merge_server_log(store, typed, batch_time, slack_days)
-    inserted_audit = merge_audit_log(store, typed, batch_time, mode, slack_days)
+    inserted_log = merge_server_log(store, typed, batch_time)
+    inserted_audit = merge_audit_log(store, typed, batch_time, mode)
 
     counts = inserted_log.groupBy("log_file_path").agg(F.count(F.lit(1)).alias("inserted_rows"))
     previous = ledger_ops.last_batch_id(store.ledger())
@@ -303,6 +285,18 @@ def full_history_load(
     return load_files(store, records, files, batch_time, batch_type, database, mode, SKIP_ROWS)
 
 
+def rebuild_store(
+    store: HistoryStore,
+    records: DataFrame,
+    listing: DataFrame,
+    batch_time: dt.datetime,
+    batch_type: str = "AUTO",
+    database: str = C.DEFAULT_DATABASE,
+) -> LoadResult:
+    """Empty the store and run the daily load, for which every file on disk is then pending."""
+    return incremental_load(store.reset(), records, listing, batch_time, batch_type, database)
+
+
 def stage_clean_batch(store: HistoryStore, records: DataFrame, path: str, database: str = C.DEFAULT_DATABASE) -> DataFrame:
     """Truncate-and-load the run's staging table with the clean rows of one file.
 

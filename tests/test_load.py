@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from auditlake.plans import load as L
+from auditlake.plans import repair
 from auditlake.plans.history import HistoryStore
 from tests.helpers import record, records_df
 
@@ -135,15 +136,15 @@ def test_full_history_load_drops_invalid_rows(spark, store):
     assert F is not None
 
 
-def test_partition_pruned_probe_still_skips_replayed_keys(spark, store):
+def test_pruned_probe_still_skips_replayed_keys(spark, store):
     d1 = _rows(_path(D1), 1, 2, D1)
     _run(spark, store, d1, [_path(D1)], D2)
     replay = [dict(r, log_file_path=_path(D3)) for r in d1]
     files = spark.createDataFrame([(_path(D3), D3)], "log_file_path string, log_file_date date")
-    res = L.load_files(store, records_df(spark, replay), files, dt.datetime(2024, 1, 4, 5), slack_days=1)
+    res = L.load_files(store, records_df(spark, replay), files, dt.datetime(2024, 1, 4, 5))
     assert [r.inserted_rows for r in res.ledger.collect()] == [0]
-    probe = L.history_keys_near(store.log(), store.log(), 1)
-    assert "PartitionFilters: [isnotnull(log_date" in probe._jdf.queryExecution().executedPlan().toString()
+    plan = L.unseen(store.log().drop("log_date"), store.log())._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(session_id," in plan and "LessThanOrEqual(session_id," in plan
 
 
 def test_audit_merge_takes_events_whose_log_row_lacks_a_field(spark, store):
@@ -168,3 +169,29 @@ def test_a_load_writes_few_files_a_day_and_leaves_no_raw_copies(spark, store):
     days = store.log().selectExpr("log_date", "_metadata.file_name f").groupBy("log_date").agg(F.count_distinct("f").alias("n"))
     assert [r.n for r in days.collect()] == [1]
     assert not store._exists(store.staging_path("raw_batch").removeprefix(store.location + "/"))
+
+
+def test_rebuild_starts_anew_and_can_be_repeated(spark, store):
+    _run(spark, store, _rows(_path(D5), 90, 2, D5), [_path(D5)], dt.date(2024, 1, 6))
+    rows, at = _rows(_path(D1), 1, 3, D1, audit=True), dt.datetime(2024, 1, 7, 5)
+    for _ in range(2):
+        L.rebuild_store(store, records_df(spark, rows), _listing(spark, [_path(D1)]), at)
+        trail = store.create_view("rebuilt_trail").orderBy("session_line_num").collect()
+        assert [(r.session_line_num, r.command, r.batch_time_ist) for r in trail] == [(n, "DELETE", at) for n in (1, 2, 3)]
+        assert [r.batch_id for r in store.ledger().collect()] == [1]
+    assert HistoryStore(spark, store.location).log().count() == 3
+
+
+def test_repair_reads_messages_anew_and_loses_nothing(spark, store):
+    rows = _rows(_path(D1), 1, 4, D1, audit=True)
+    rows[3]["message"] = "connection authorized"
+    _run(spark, store, rows, [_path(D1)], D2)
+    stored = store.audit().drop("log_date")
+    one, two = stored.where("session_line_num = 1"), stored.where("session_line_num = 2")
+    only_stored = two.withColumn("session_line_num", F.lit(4).cast("long"))
+    store.replace("landed_audit", one.unionByName(two.withColumn("statement", F.lit("cut off"))).unionByName(only_stored))
+    changes = [(r.session_line_num, r.change) for r in repair.repair_audit_history(store).orderBy("session_line_num").collect()]
+    assert changes == [(1, "same"), (2, "changed"), (3, "added"), (4, "kept")]
+    again = {r.session_line_num: r.change for r in repair.repair_audit_history(store).collect()}
+    assert again == {1: "same", 2: "same", 3: "same", 4: "kept"}
+    assert {r.statement for r in store.audit().collect()} == {"DELETE FROM s.t"}
