@@ -89,15 +89,15 @@ def insert_only(source: DataFrame, target_keys: DataFrame, n_source: int | None
     return source.join(target_keys, key, "left_anti")
 
 
-def unseen(staged: DataFrame, history: DataFrame) -> DataFrame:
-    """Staged rows whose key the history lacks.
+def unseen(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """Rows whose key the history lacks.
 
     Only session ids within the batch's range are looked up. An id begins with its session's start time, so the
     statistics of Parquet files rule out most of a history that is stored by day.
     """
-    n, first, last = staged.agg(F.count("*"), F.min("session_id"), F.max("session_id")).first()
+    n, first, last = rows.agg(F.count("*"), F.min("session_id"), F.max("session_id")).first()
     near = history.where(F.col("session_id").between(F.lit(first), F.lit(last)))
-    return insert_only(staged, near.select(*schemas.KEY), n)
+    return insert_only(rows, near.select(*schemas.KEY), n)
 
 
 def clean_typed(batch: DataFrame, database: str) -> DataFrame:
@@ -113,9 +113,7 @@ def valid_rows(typed: DataFrame) -> DataFrame:
 
 def new_log_rows(store: HistoryStore, typed: DataFrame, batch_time: dt.datetime) -> DataFrame:
     """Log rows of a batch whose key the log history lacks, earliest file first, with age and lineage."""
-    winners = record_ops.first_seen(valid_rows(typed))
-    staged = store.stage("log_candidates", winners)
-    fresh = unseen(staged, store.log())
+    fresh = record_ops.first_seen(unseen(valid_rows(typed), store.log()))
     return fresh.select(
         *schemas.LOG_FIELD_NAMES,
         C.millis_between("session_start_time_ist", "log_time_ist").alias("duration_ms"),
@@ -126,12 +124,10 @@ def new_log_rows(store: HistoryStore, typed: DataFrame, batch_time: dt.datetime)
 
 def new_audit_rows(store: HistoryStore, typed: DataFrame, batch_time: dt.datetime, mode: str) -> DataFrame:
     """Session-audit events of a batch whose key the audit history lacks, earliest file first."""
-    keyed = typed.where(F.col("session_id").isNotNull() & F.col("session_line_num").isNotNull())
-    events = audit_ops.audit_events(keyed, mode).filter(~F.col("bad"))
-    keep = ["file_date", "log_file_path", "record_no"] + schemas.AUDIT_EVENT_NAMES
-    winners = record_ops.first_seen(events.select(*keep))
-    staged = store.stage("audit_candidates", winners)
-    fresh = unseen(staged, store.audit())
+    has_key = F.col("session_id").isNotNull() & F.col("session_line_num").isNotNull()
+    messages = unseen(typed.where(has_key & A.is_session_audit("message")), store.audit())
+    events = audit_ops.audit_events(messages, mode).filter(~F.col("bad"))
+    fresh = record_ops.first_seen(events.select("file_date", "log_file_path", "record_no", *schemas.AUDIT_EVENT_NAMES))
     return fresh.select(
         *schemas.AUDIT_EVENT_NAMES,
         ledger_ops.batch_time_literal(batch_time).alias("batch_time_ist"),
@@ -234,7 +230,7 @@ def load_files(
     entries = ledger_ops.ledger_entries(files, counts, previous, batch_time, batch_type, status_mode)
     entries = store.stage("ledger_entries", entries)
     store.append_ledger(entries)
-    store.drop_staged("raw_batch", "clean_batch", "log_candidates", "audit_candidates")
+    store.drop_staged("raw_batch", "clean_batch")
     return LoadResult(entries, inserted_log, inserted_audit, quarantine, blocking[1] if blocking else None, batch_time)
 
 
@@ -324,6 +320,6 @@ def validate_pending(
     pending = files_ops.select_pending_files(files_ops.discover_log_files(listing), watermark)
     pending = pending.select("log_file_path", "log_file_date")
     store.begin_run()
-    batch = store.stage("raw_batch", records_of_files(records, pending))
+    batch = records_of_files(records, pending)
     bad, blocking = validate_files(batch, pending, database, mode, store)
     return bad, (blocking[1] if blocking else None)

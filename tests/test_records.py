@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from auditlake.functions import columns as C
 from auditlake.operators import quality
 from auditlake.operators import records as R
 from tests.helpers import record, records_df
@@ -126,3 +127,28 @@ def test_blank_process_id_counts_as_missing(spark):
     assert [(r.record_no, r.missing) for r in got] == [(1, ["process_id"])]
     reasons = quality.reasons(quality.record_problems(records_df(spark, rows), "appdb")).collect()
     assert [(r.record_no, r.reason) for r in reasons if "null" in r.reason] == [(1, "null,cast")]
+
+
+def test_problems_per_file_count_each_reason_and_name_the_first_bad_file(spark):
+    day1, day2, day3 = (f"/l/postgresql_2024010{d}.csv" for d in (1, 2, 3))
+    rows = [
+        record(day2, 1, process_id="x", location=" "),
+        record(day2, 2, session_line_num="2", message="AUDIT: SESSION,1,1,WRITE"),
+        record(day2, 3, session_line_num=None),
+        record(day2, 4, session_line_num=None),
+        record(day3, 1, query_id=None),
+        record(day3, 2, session_line_num="2", database_name="other", location=""),
+    ]
+    files = records_df(spark, [record(p, 1) for p in (day1, day2, day3)]).select("log_file_path", C.file_date().alias("log_file_date"))
+    found = quality.problems_per_file(quality.record_problems(records_df(spark, rows)), files).drop("log_file_date")
+    assert sorted(map(tuple, found.collect())) == [
+        (day1, 0, 0, 0, 0, 0, False),
+        (day2, 3, 1, 2, 1, 4, True),
+        (day3, 1, 0, 0, 0, 1, False),
+    ]
+
+
+def test_a_record_with_several_problems_names_all_of_them(spark):
+    rows = [record("/l/postgresql_20240101.csv", n, process_id="", message="AUDIT: SESSION,x") for n in (1, 2)]
+    found = quality.reasons(quality.record_problems(records_df(spark, rows))).collect()
+    assert [(r.record_no, r.reason) for r in sorted(found)] == [(1, "null,cast,duplicate,audit"), (2, "null,cast,duplicate,audit")]
