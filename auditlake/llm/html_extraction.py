@@ -4,6 +4,9 @@ Each paragraph passes points, one for itself, one for each comma and one for eve
 characters, to the elements around it, fewer the farther they are. An element's points are
 discounted by its link density. The element with most points is the main container; its
 siblings are kept as well if they hold text of their own rather than links.
+
+Forms, and elements whose class or id names a menu, an advert or the like, are dropped before that, unless
+the article itself lies in them: wrappers and articles often name their side bars or topics there.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ ARTICLES = frozenset({"article", "main"})
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never part of an article.
 NO_TEXT = frozenset(
-    "aside audio button canvas datalist dialog footer form head iframe label math menu nav noframes noscript object "
+    "aside audio button canvas datalist dialog footer head iframe label math menu nav noframes noscript object "
     "optgroup option script search select style svg template textarea title video".split()
 )
 # Words of class names and ids that mark menus, adverts, notices, comments and the like.
@@ -40,6 +43,8 @@ NO_TEXT_WORDS = frozenset(
     "notices pagination pager popup promo promoted promotion related replies respond share sharing sidebar signup social "
     "sponsor sponsored subscribe subscription toolbar widget widgets".split()
 )
+# Those of parts that can be longer than the article.
+LONG_PART_WORDS = frozenset("comment comments commentlist consent cookie cookies disclaimer disqus gdpr replies respond".split())
 NO_TEXT_ROLES = frozenset("alert banner complementary contentinfo dialog menu navigation search".split())
 # A start tag on the left ends an open element on the right, up to the nearest element that can hold it.
 ENDED_BY = {
@@ -56,15 +61,20 @@ ENDED_BY = {
 DEEPEST = 256
 MOST_LINKED = 0.5
 SIBLING_SHARE = 0.1
+# How many times the points of all unmarked text a marked element needs to count as the article.
+MARKED_LEAD = 2
 
 
 class Element:
     """An element with its texts and child elements in page order."""
 
-    __slots__ = ("tag", "parent", "items", "dropped", "in_article", "depth", "points", "chars", "linked")
+    __slots__ = ("tag", "parent", "items", "dropped", "marked", "long_part", "in_article", "depth", "points", "chars", "linked")
 
-    def __init__(self, tag: str, parent: Element | None, dropped: bool = False):
+    def __init__(self, tag: str, parent: Element | None, dropped: bool = False, words: frozenset[str] = frozenset()):
         self.tag, self.parent, self.dropped = tag, parent, dropped
+        is_marked = tag == "form" or bool(words)
+        self.marked: Element | None = self if is_marked else parent and parent.marked  # the nearest marked element around the text
+        self.long_part = not words.isdisjoint(LONG_PART_WORDS)
         self.in_article = tag in ARTICLES or parent is not None and parent.in_article
         self.depth = parent.depth + 1 if parent else 0
         self.items: list[str | Element] = []
@@ -84,12 +94,15 @@ def _is_dropped(tag: str, attrs: list[tuple[str, str | None]], within_article: b
         return False
     if tag in NO_TEXT or tag == "header" and not within_article:
         return True
-    for name, value in attrs:
-        if name in ("class", "id") and value and not NO_TEXT_WORDS.isdisjoint(re.split(r"[^a-z]+", value.lower())):
-            return True
-        if name == "hidden" or name == "role" and value in NO_TEXT_ROLES:
-            return True
-    return False
+    return any(name == "hidden" or name == "role" and value in NO_TEXT_ROLES for name, value in attrs)
+
+
+def _marking_words(tag: str, attrs: list[tuple[str, str | None]]) -> frozenset[str]:
+    """The words in the element's class and id that speak against its text."""
+    if tag in ("html", "body", "main"):
+        return frozenset()
+    names = (value.lower() for name, value in attrs if name in ("class", "id") and value)
+    return NO_TEXT_WORDS.intersection(word for value in names for word in re.split(r"[^a-z]+", value))
 
 
 class _TreeBuilder(HTMLParser):
@@ -99,6 +112,7 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.open = Element("html", None)
         self.opened: Counter[str] = Counter()
+        self.marked: list[Element] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -111,7 +125,9 @@ class _TreeBuilder(HTMLParser):
         if tag in BLOCKS and self.open.tag == "head":  # a head that was never closed
             self._close({"head"})
         parent = self.open.parent if self.open.depth >= DEEPEST else self.open
-        element = Element(tag, parent, parent.dropped or _is_dropped(tag, attrs, parent.in_article))
+        element = Element(tag, parent, parent.dropped or _is_dropped(tag, attrs, parent.in_article), _marking_words(tag, attrs))
+        if element.marked is element and not element.dropped:
+            self.marked.append(element)
         parent.items.append(element)
         if tag not in VOID:
             self.open = element
@@ -143,6 +159,8 @@ def parse(html: str) -> Element:
     builder = _TreeBuilder()
     builder.feed(html)
     builder.close()
+    if builder.marked:
+        _drop_marked(builder.marked, _blocks(builder.root))
     return builder.root
 
 
@@ -181,11 +199,59 @@ def _blocks(root: Element) -> list[tuple[Element, str, int]]:
     return [(element, text, min(linked, len(text))) for element, text, linked in texts if text]
 
 
+def _points(text: str) -> float:
+    return 1 + text.count(",") + len(text) / 100
+
+
+def _has_title(element: Element, marked: Element) -> bool:
+    """Whether the way from ``element`` up to ``marked`` leads through a page title or an article."""
+    at = element
+    while at is not marked and at.tag != "h1" and at.tag not in ARTICLES:
+        at = at.parent
+    return at.tag == "h1" or at.tag in ARTICLES
+
+
+def _within_long_part(element: Element | None) -> bool:
+    while element is not None and not element.long_part:
+        element = element.parent
+    return element is not None
+
+
+def _drop_marked(marked: list[Element], blocks: list[tuple[Element, str, int]]) -> None:
+    """Drop the marked elements, except those around the article.
+
+    Text counts for the nearest marked element around it. If one of them has far more points than all text
+    outside marked elements, the article is there. Comments and legal notices can be that long too, so they
+    must also hold a title or an article element, and not lie within others.
+    """
+    points: dict[int, float] = {id(element): 0.0 for element in marked}
+    titled: set[int] = set()
+    unmarked = 0.0
+    for element, text, linked in blocks:
+        own = _points(text) * (1 - linked / len(text))
+        if element.marked is None:
+            unmarked += own
+            continue
+        points[id(element.marked)] += own
+        if element.marked.long_part and _has_title(element, element.marked):
+            titled.add(id(element.marked))
+    able = [e for e in marked if (not e.long_part or id(e) in titled) and not _within_long_part(e.parent)]
+    best = max(able, key=lambda element: points[id(element)], default=None)
+    around = set()
+    if best is not None and points[id(best)] > MARKED_LEAD * unmarked:
+        at: Element | None = best
+        while at is not None:
+            around.add(id(at))
+            at = at.parent
+    for element in marked:
+        element.dropped = id(element) not in around
+
+
 def _pass_points(blocks: list[tuple[Element, str, int]]) -> list[Element]:
     """Pass the points of each block to the elements around it; return those elements."""
     scored: dict[int, Element] = {}
     for element, text, linked in blocks:
-        points = 1 + text.count(",") + len(text) / 100
+        points = _points(text)
         distance = 0 if element.tag in PARAGRAPHS else 1
         at: Element | None = element
         while at is not None:

@@ -23,6 +23,10 @@ from auditlake.llm.html_extraction import extract_main_text, main_text
         ("<article><p>x</p><div class=comments><p>no, no, no</p></div><form><p>mail</p></form></article>", "x"),
         ("<script>var t='</p>'</script><style>p{}</style><p>a <b>bo</b>ld", "a bold"),
         ("<div>" * 3000 + "deep", "deep"),
+        ("<h6>Site</h6><div class='content has-sidebar'><article><p>one, two, three<p>four, five</article><div class=sidebar>more</div></div>", "one, two, three\nfour, five"),
+        ("<p>Site</p><article class='post tag-social'><p>one, two, three<p>four, five</article>", "one, two, three\nfour, five"),
+        ("<form id=page><div class=menu><a href=x>Home</a></div><div><h1>T</h1><p>one, two<p>three</div></form>", "T\none, two\nthree"),
+        ("<article><p>one, two</article><div id=comments><ol><li class=comment><article><p>no, no, no, no, no, no, no, no</article></ol></div>", "one, two"),
     ],
 )
 def test_main_text(html, text):
