@@ -8,7 +8,7 @@ is linked to just one of them and no pairs are enumerated.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations, repeat
 
 import numpy as np
@@ -45,15 +45,15 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
     return int(np.packbits(2 * (values @ _BITS).ravel() > count).view(">i8")[0])
 
 
-def fingerprint_documents(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """The fingerprint of each text, as (doc_id, fingerprint long)."""
+def fingerprint_documents(docs: DataFrame, shingle_words: int = 3, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The fingerprint of each text, as a long after the columns ``keys``, which are longs too."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             found = [fingerprint(text, shingle_words) for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.int64())], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, keys), pa.array(found, pa.int64())], [*keys, "fingerprint"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, fingerprint long")
+    return docs.select(*keys, "text").mapInArrow(run, ", ".join(f"{name} long" for name in [*keys, "fingerprint"]))
 
 
 def ball_masks(radius: int) -> list[int]:
@@ -99,10 +99,15 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that have the least id of their component.
+    """One row of ``docs``, with all its columns, for each component: the one with the least id.
 
-    Rows with a null id are kept, as nothing tells them apart.
+    Rows are told apart by a number of their own, so ids may repeat or be null. Of rows with the same id any one
+    is kept, and one with a null id only if its component has no other.
     """
-    groups = group_near_duplicates(docs, shingle_words, max_distance)
-    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_rows")
+    found = fingerprint_documents(numbered, shingle_words, ["_row", "doc_id"])
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first")
+    nodes = stored(found.groupBy("fingerprint").agg(first).select(F.col("first._row").alias("node"), "fingerprint", "first"), "nodes")
+    least = least_reachable(link_fingerprints(nodes, max_distance))
+    components = nodes.join(least, "node", "left").groupBy(F.coalesce("least", "node")).agg(F.min("first").alias("first"))
+    return numbered.join(components.select("first._row"), "_row", "left_semi").select(docs.columns)

@@ -88,6 +88,15 @@ def test_near_duplicates(documents):
     assert sorted(r.doc_id for r in kept) == sorted(set(group))
 
 
+def test_one_copy_is_kept_whatever_the_ids(documents):
+    a, b, c = (" ".join(f"{letter}{i}" for i in range(50)) for letter in "abc")
+    docs = documents([a, a, b, b, b, c, a], ids=[5, 5, None, None, 7, 5, 1])
+    kept = simhash_dedup.keep_one_of_each_group(docs)
+    assert kept.schema == docs.schema
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, a), (5, c), (7, b)]
+    assert simhash_dedup.keep_one_of_each_group(documents([a, a], ids=[None, None])).count() == 1
+
+
 def test_components_of_long_paths_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 260)] + [(3, 3), (None, 1)]
     got = {r.node: r.least for r in components.least_reachable(spark.createDataFrame(links, "a long, b long")).collect()}
