@@ -63,14 +63,15 @@ def _keys(host: Column, path: Column, lengths: list[int]) -> Column:
 def judge_urls(pages: DataFrame, listed: DataFrame, otherwise: str = "allow") -> DataFrame:
     """The listed entry that fits each page's address best, and its verdict.
 
-    ``listed`` has ``entry``, a host followed by the beginning of a path such as ``example.org/en/``, and
+    ``listed`` has ``entry``, a host alone or followed by the beginning of a path such as ``example.org/en/``, and
     ``verdict``. An entry fits its host and all subdomains if the path starts with its own; the longest
     that fits wins. Addresses that no entry fits get ``otherwise``, and so do null addresses and those
     without ``://``, whose host and path are empty. Of entries listed twice the lesser verdict counts.
     Repeated rows and null ids are kept; columns besides ``page_id`` and ``url`` are ignored.
     """
     entries = listed.where("entry is not null").groupBy("entry").agg(F.min("verdict").alias("verdict"))
-    path_length = F.length("entry") - F.instr("entry", "/") + 1
+    slash = F.instr("entry", "/")
+    path_length = F.when(slash > 0, F.length("entry") - slash + 1).otherwise(0)
     known = entries.agg(F.count("*").alias("n"), F.collect_set(path_length).alias("lengths")).first()
     pages = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     words = min(MOST_WORDS, known.n * BITS_PER_ENTRY // 64 + 1)

@@ -89,6 +89,14 @@ def test_url_rules(spark):
     assert [tuple(r) for r in empty] == [(None, "allow")]
 
 
+def test_rules_for_whole_hosts(spark):
+    listed = spark.createDataFrame([("a.org", "block"), ("a.org/x", "allow")], "entry string, verdict string")
+    urls = ["http://a.org", "http://w.A.org/y", "http://a.org/x", "http://ba.org/"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = url_filter.judge_urls(pages, listed).orderBy("page_id").collect()
+    assert [(r.rule, r.verdict) for r in got] == [("a.org", "block"), ("a.org", "block"), ("a.org/x", "allow"), (None, "allow")]
+
+
 def test_nearest_neighbours(spark):
     random = np.random.default_rng(3)
     vectors = random.standard_normal((3000, 24)).astype(np.float32)
