@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 
 from auditlake.llm import (
     html_extraction,
+    ordered_packing,
+    phrase_mining,
     quality_classifier,
     quality_rules,
     sentencepiece_codec,
     sequence_packing,
     simhash_dedup,
+    source_divergence,
     substring_dedup,
     url_filter,
     vector_search,
@@ -102,3 +105,18 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 1,024 tokens."""
     return sequence_packing.pack_documents(_table(spark, tables_dir, "documents"), vocabulary(BYTE_RANKS))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most firmly."""
+    return phrase_mining.collocations(_table(spark, tables_dir, "documents"))
+
+
+def ordered_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every piece of every document in training sequences that keep the documents' order."""
+    return ordered_packing.pack_in_order(_table(spark, tables_dir, "documents"), vocabulary(BYTE_RANKS))
+
+
+def source_vocabularies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the vocabulary of each source lies from the others', and the terms that mark it."""
+    return source_divergence.audit_sources(_table(spark, tables_dir, "documents"))

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import base64
 import functools
+import os
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -17,6 +19,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +33,8 @@ END_ID = 2
 PIECES_A_PART = 200_000
 
 # How byte-level BPE splits a text before it merges bytes.
+LONG_TEXT = 100_000
+LONG_SPACE = re.compile(rf"\s{{{LONG_TEXT}}}")
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -38,20 +43,36 @@ class ByteEncoder:
 
     A single space between two other characters always begins a new token, so the chunks between such
     spaces are tokenised independently and looked up in a table of distinct chunks.
+
+    Long runs of white space overflow the stack of that tokeniser. Texts with such a run are given to another one,
+    which reads the same vocabulary from the ``.json`` file beside the rank file.
     """
 
     def __init__(self, rank_file: str):
         with open(rank_file, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.model = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+            self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.rank_file = rank_file
+        self.model = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens={})
         self.first = ChunkTable(self._segment, 8 << 20)
         self.later = ChunkTable(lambda chunks: self._segment([" " + c for c in chunks]))
 
     def _segment(self, chunks: list[str]) -> list[bytes]:
         return [np.array(self.model.encode_ordinary(c), "<u4").tobytes() for c in chunks]
 
+    @functools.cached_property
+    def spacious_model(self) -> tokenizers.Tokenizer:
+        model = tokenizers.Tokenizer.from_file(os.path.splitext(self.rank_file)[0] + ".json")
+        model.encode_special_tokens = True  # their names in a text are ordinary text
+        return model
+
+    def tokens(self) -> dict[int, bytes]:
+        """The bytes of each token."""
+        return {rank: token for token, rank in self.ranks.items()}
+
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
+        if len(text) > LONG_TEXT and LONG_SPACE.search(text):
+            return np.array(self.spacious_model.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         chunks = text.split(" ")
         if _touches_space(chunks):
             return self._segment([text])[0]

@@ -142,6 +142,15 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix(half[: -(length // 2)], half[length // 2 :])
 
 
+def strings_at(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The strings in ``data`` between the given bytes."""
+    offsets = np.zeros(len(starts) + 1, np.int32)
+    np.cumsum(ends - starts, out=offsets[1:])
+    taken = np.repeat((starts - offsets[:-1]).astype(np.int32), ends - starts)
+    taken += np.arange(len(taken), dtype=np.int32)
+    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data[taken])))
+
+
 def text_of_word(words: Words) -> np.ndarray:
     """For each word, the number of its text."""
     return np.repeat(np.arange(len(words.counts)), words.counts)
@@ -164,6 +173,14 @@ def equal_earlier(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return before, again
 
 
+def equal_runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal keys together, and where in it each run of equal keys begins."""
+    order = np.argsort(keys)
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[order[1:]] != keys[order[:-1]]
+    return order, np.flatnonzero(new)
+
+
 def covered(first: np.ndarray, length: np.ndarray | int, size: int) -> np.ndarray:
     """Which of ``size`` words lie in a window that begins at ``first`` and has ``length`` words."""
     change = np.zeros(size + 1, np.int32)
