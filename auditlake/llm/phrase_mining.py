@@ -3,8 +3,8 @@
 Counting every phrase of a corpus costs many times its size. But a phrase can only be frequent if its parts
 are, so a sample of the documents proposes frequent phrases first. A pass over all documents then counts
 exactly every phrase whose two shorter parts are proposed: the proposed phrases and those just beyond them.
-Where one of those turns out to be frequent without having been proposed, longer phrases were left out, and
-another pass counts these. That goes on until nothing new is frequent, so the sample never changes the result.
+Where one of those turns out to be frequent without having been proposed, longer phrases around it were left out.
+Another pass then counts all of these, so the sample never changes the result.
 """
 
 from __future__ import annotations
@@ -32,7 +32,8 @@ SAMPLED = 8  # one document in so many proposes phrases
 SAMPLE_COUNT = 2  # and has to hold a phrase so often in all
 BITS_A_PHRASE = 16
 MOST_BITS = 1 << 30
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
+ROWS_A_BATCH = 50_000
 TOP_PARTS = 64
 
 _BREAK = ord("\n")
@@ -52,9 +53,6 @@ class PhraseSet:
         place = hashes & np.uint64(64 * len(self.bits) - 1)
         return (self.bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
 
-    def __or__(self, other: PhraseSet) -> PhraseSet:
-        return PhraseSet(self.bits | other.bits)
-
 
 @dataclass
 class Slice:
@@ -132,40 +130,49 @@ def phrase_set(hashes: DataFrame, n_bits: int) -> PhraseSet:
     return PhraseSet(bits)
 
 
-def count_phrases(docs: DataFrame, parts: PhraseSet, counted: PhraseSet | None = None) -> DataFrame:
+def _chosen(found: Slice, parts: PhraseSet, missed: PhraseSet | None) -> Iterator[np.ndarray]:
+    """For each length from 1, the first words of the phrases to count."""
+    n_words = len(found.hashes[1])
+    if missed is None:
+        yield np.arange(n_words)
+    else:
+        yield np.empty(0, np.int64)
+        new = np.zeros(n_words, bool)
+    for length in range(2, LONGEST + 1):
+        shorter = found.hashes[length - 1]
+        held = parts.holds(shorter)
+        both = held[:-1] & held[1:]
+        if missed is not None:
+            wider = held | new | missed.holds(shorter)
+            both = wider[:-1] & wider[1:] & ~both
+        new = both & found.within_piece(length)
+        yield np.flatnonzero(new)
+
+
+def count_phrases(docs: DataFrame, parts: PhraseSet, missed: PhraseSet | None = None) -> DataFrame:
     """Exact counts, per language, of all phrases whose two shorter parts are in ``parts``.
 
-    Without ``counted`` this includes every single word, and the number of all words as the count of the empty
-    phrase. With it, phrases that an earlier pass counted, as both parts are in ``counted``, are left out.
+    This includes every single word, and the number of all words as the count of the empty phrase. With ``missed``,
+    phrases are counted that this left out: those around a phrase in ``missed``, up to the full length.
     Equal phrases of a slice of text are found by 64-bit hashes and grouped as text from there on.
     """
 
-    def chosen(found: Slice, length: int) -> np.ndarray:
-        if length == 1:
-            return np.arange(len(found.hashes[1]) if counted is None else 0)
-        shorter = found.hashes[length - 1]
-        both = parts.holds(shorter)
-        both = both[:-1] & both[1:] & found.within_piece(length)
-        if counted is not None:
-            before = counted.holds(shorter)
-            both &= ~(before[:-1] & before[1:])
-        return np.flatnonzero(both)
-
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["lang", "phrase", "n"]
         for batch in slices(batches, "text", SLICE_BYTES):
             found = read_phrases(batch.column("lang"), batch.column("text"))
             langs = batch.column("lang").dictionary_encode().dictionary
-            if counted is None:
+            if missed is None:
                 n_words = pa.array(np.bincount(found.lang, minlength=len(langs)))
                 yield pa.RecordBatch.from_arrays([langs, pa.array([""] * len(langs)), n_words], names)
-            for length in range(1, min(LONGEST, len(found.words.starts)) + 1):
-                begin = chosen(found, length)
+            for length, begin in enumerate(_chosen(found, parts, missed) if len(found.words.starts) else [], 1):
                 order, first = equal_runs(found.hashes[length][begin])
-                one = begin[order[first]]
-                text = strings_at(found.data, found.words.starts[one], found.words.ends[one + length - 1])
-                times = pa.array(np.diff(np.append(first, len(order))))
-                yield pa.RecordBatch.from_arrays([langs.take(pa.array(found.lang[one])), text, times], names)
+                one, times = begin[order[first]], np.diff(np.append(first, len(order)))
+                for i in range(0, len(one), ROWS_A_BATCH):
+                    some = one[i : i + ROWS_A_BATCH]
+                    text = strings_at(found.data, found.words.starts[some], found.words.ends[some + length - 1])
+                    columns = [langs.take(pa.array(found.lang[some])), text, pa.array(times[i : i + ROWS_A_BATCH])]
+                    yield pa.RecordBatch.from_arrays(columns, names)
 
     counts = _with_lang(docs).mapInArrow(run, "lang string, phrase string, n long")
     return counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
@@ -194,14 +201,11 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     n_bits = min(MOST_BITS, 1 << max(16, (BITS_A_PHRASE * proposed.count()).bit_length()))
     parts = phrase_set(proposed, n_bits)
     enough = (F.col("n") >= least) | (F.col("phrase") == "")
-    new = found = stored(count_phrases(docs, parts).where(enough), "phrases")
-    while True:
-        missing = stored(_missing(new, parts), "missed-phrases")
-        if missing.isEmpty():
-            return found
-        wider = parts | phrase_set(missing, n_bits)
-        new = stored(count_phrases(docs, wider, counted=parts).where(enough), "phrases")
-        found, parts = found.union(new), wider
+    found = stored(count_phrases(docs, parts).where(enough), "phrases")
+    missing = stored(_missing(found, parts), "missed-phrases")
+    if missing.isEmpty():
+        return found
+    return found.union(stored(count_phrases(docs, parts, phrase_set(missing, n_bits)).where(enough), "phrases"))
 
 
 def _whole(value: str | int) -> Column:
