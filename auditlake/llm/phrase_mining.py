@@ -2,9 +2,10 @@
 
 Counting every phrase of a corpus costs many times its size. But a phrase can only be frequent if its parts
 are, so a sample of the documents proposes frequent phrases first. A pass over all documents then counts
-exactly every phrase whose two shorter parts are proposed: the proposed phrases and those just beyond them.
-Where one of those turns out to be frequent without having been proposed, longer phrases around it were left out.
-Another pass then counts all of these, so the sample never changes the result.
+every phrase whose two shorter parts are proposed: the proposed phrases and those just beyond them. It tells them apart by
+hashes, so that no text is shuffled. Where one of those turns out to be frequent without having been proposed, longer
+phrases around it were left out. A further pass counts these and the frequent ones by their text, so neither the sample
+nor a hash ever changes the result.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ MOST_BITS = 1 << 30
 SLICE_BYTES = 4 << 20
 ROWS_A_BATCH = 50_000
 TOP_PARTS = 64
+HASH_PARTS = 1 << 10
+HELD_HASHES = 8 << 20
 
 _BREAK = ord("\n")
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -102,22 +105,57 @@ def _with_lang(docs: DataFrame) -> DataFrame:
     return docs.select(F.coalesce("lang", F.lit(NO_LANG)).alias("lang"), "text")
 
 
+HASH_COUNTS = "part int, hashes binary, counts binary"
+
+
+def _hash_counts(hashes: np.ndarray) -> pa.RecordBatch:
+    """How often each hash occurs, in one row for each part of all possible hashes."""
+    different, counts = np.unique(hashes, return_counts=True)
+    borders = np.arange(1, HASH_PARTS, dtype=np.uint64) << np.uint64(64 - HASH_PARTS.bit_length() + 1)
+    offsets = np.concatenate([[0], np.searchsorted(different, borders), [len(different)]]).astype(np.int32)
+
+    def cut(values: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(offsets * np.int32(values.itemsize)), pa.py_buffer(values)]
+        return pa.Array.from_buffers(pa.binary(), HASH_PARTS, buffers)
+
+    parts = pa.array(np.arange(HASH_PARTS, dtype=np.int32))
+    return pa.RecordBatch.from_arrays([parts, cut(different), cut(counts.astype(np.uint32))], ["part", "hashes", "counts"])
+
+
+def _frequent_hashes(counts: DataFrame, least: int) -> DataFrame:
+    """The hashes that occur ``least`` times or more. Each part of all possible hashes is added up in one place."""
+
+    def add_up(hashes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        keys, times = np.concatenate(hashes), np.concatenate(counts)
+        order, first = equal_runs(keys)
+        return keys[order[first]], np.add.reduceat(times[order], first) if len(first) else times
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, counts, held = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0
+        for batch in batches:
+            hashes += [np.frombuffer(h, np.uint64) for h in batch.column("hashes").to_pylist()]
+            counts += [np.frombuffer(c, np.uint32).astype(np.int64) for c in batch.column("counts").to_pylist()]
+            held += sum(map(len, hashes[1:]))
+            if held > HELD_HASHES:
+                hashes, counts = ([c] for c in add_up(hashes, counts))
+                held = 0
+        keys, times = add_up(hashes, counts)
+        yield pa.RecordBatch.from_arrays([pa.array(keys[times >= least].view(np.int64))], ["hash"])
+
+    return counts.repartition("part").mapInArrow(run, "hash long")
+
+
 def propose(docs: DataFrame) -> DataFrame:
     """Hashes of the phrases that sampled documents hold often enough to look frequent."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE_BYTES):
             found = read_phrases(batch.column("lang"), batch.column("text"), LONGEST - 1)
-            for length in range(1, LONGEST):
-                keys = found.hashes[length]
-                keys = np.sort(keys[found.within_piece(length)] if len(keys) else keys)
-                first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.empty(0, np.int64)
-                times = np.diff(np.append(first, len(keys)))
-                yield pa.RecordBatch.from_arrays([pa.array(keys[first].view(np.int64)), pa.array(times)], ["hash", "n"])
+            if len(found.words.starts):
+                yield _hash_counts(np.concatenate([found.hashes[k][found.within_piece(k)] for k in range(1, LONGEST)]))
 
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0)
-    counts = _with_lang(sample).mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    return counts.where(F.col("n") >= SAMPLE_COUNT).select("hash")
+    return _frequent_hashes(_with_lang(sample).mapInArrow(run, HASH_COUNTS), SAMPLE_COUNT)
 
 
 def phrase_set(hashes: DataFrame, n_bits: int) -> PhraseSet:
@@ -130,31 +168,38 @@ def phrase_set(hashes: DataFrame, n_bits: int) -> PhraseSet:
     return PhraseSet(bits)
 
 
-def _chosen(found: Slice, parts: PhraseSet, missed: PhraseSet | None) -> Iterator[np.ndarray]:
-    """For each length from 1, the first words of the phrases to count."""
-    n_words = len(found.hashes[1])
-    if missed is None:
-        yield np.arange(n_words)
-    else:
-        yield np.empty(0, np.int64)
-        new = np.zeros(n_words, bool)
+def _likely(docs: DataFrame, parts: PhraseSet, least: int) -> DataFrame:
+    """Hashes that ``least`` or more phrases have, among all words and the phrases whose shorter parts are in ``parts``."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", SLICE_BYTES):
+            found = read_phrases(batch.column("lang"), batch.column("text"))
+            if len(found.words.starts):
+                counted = [found.hashes[1]]
+                for length in range(2, LONGEST + 1):
+                    held = parts.holds(found.hashes[length - 1])
+                    counted.append(found.hashes[length][held[:-1] & held[1:] & found.within_piece(length)])
+                yield _hash_counts(np.concatenate(counted))
+
+    return _frequent_hashes(_with_lang(docs).mapInArrow(run, HASH_COUNTS), least)
+
+
+def _chosen(found: Slice, parts: PhraseSet, likely: PhraseSet) -> Iterator[np.ndarray]:
+    """For each length from 1, the first words of the phrases that are likely to be frequent or were not counted yet."""
+    new = np.zeros(len(found.hashes[1]), bool)
+    yield np.flatnonzero(likely.holds(found.hashes[1]))
     for length in range(2, LONGEST + 1):
         shorter = found.hashes[length - 1]
         held = parts.holds(shorter)
-        both = held[:-1] & held[1:]
-        if missed is not None:
-            wider = held | new | missed.holds(shorter)
-            both = wider[:-1] & wider[1:] & ~both
-        new = both & found.within_piece(length)
-        yield np.flatnonzero(new)
+        wider = held | new | likely.holds(shorter)
+        new = wider[:-1] & wider[1:] & ~(held[:-1] & held[1:]) & found.within_piece(length)
+        yield np.flatnonzero(new | (likely.holds(found.hashes[length]) & found.within_piece(length)))
 
 
-def count_phrases(docs: DataFrame, parts: PhraseSet, missed: PhraseSet | None = None) -> DataFrame:
-    """Exact counts, per language, of all phrases whose two shorter parts are in ``parts``.
+def count_phrases(docs: DataFrame, parts: PhraseSet, likely: PhraseSet) -> DataFrame:
+    """Exact counts, per language, of the phrases in ``likely`` and of those around them whose parts ``parts`` lacked.
 
-    This includes every single word, and the number of all words as the count of the empty phrase. With ``missed``,
-    phrases are counted that this left out: those around a phrase in ``missed``, up to the full length.
-    Equal phrases of a slice of text are found by 64-bit hashes and grouped as text from there on.
+    The count of the empty phrase is the number of all words.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,10 +207,9 @@ def count_phrases(docs: DataFrame, parts: PhraseSet, missed: PhraseSet | None =
         for batch in slices(batches, "text", SLICE_BYTES):
             found = read_phrases(batch.column("lang"), batch.column("text"))
             langs = batch.column("lang").dictionary_encode().dictionary
-            if missed is None:
-                n_words = pa.array(np.bincount(found.lang, minlength=len(langs)))
-                yield pa.RecordBatch.from_arrays([langs, pa.array([""] * len(langs)), n_words], names)
-            for length, begin in enumerate(_chosen(found, parts, missed) if len(found.words.starts) else [], 1):
+            n_words = pa.array(np.bincount(found.lang, minlength=len(langs)))
+            yield pa.RecordBatch.from_arrays([langs, pa.array([""] * len(langs)), n_words], names)
+            for length, begin in enumerate(_chosen(found, parts, likely) if len(found.words.starts) else [], 1):
                 order, first = equal_runs(found.hashes[length][begin])
                 one, times = begin[order[first]], np.diff(np.append(first, len(order)))
                 for i in range(0, len(one), ROWS_A_BATCH):
@@ -178,20 +222,6 @@ def count_phrases(docs: DataFrame, parts: PhraseSet, missed: PhraseSet | None =
     return counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
-def _missing(phrases: DataFrame, parts: PhraseSet) -> DataFrame:
-    """Hashes of the phrases that ``parts`` lacks."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = read_phrases(batch.column("lang"), batch.column("phrase"))
-            for length in range(1, LONGEST):
-                whole = found.words.first[:-1][found.words.counts == length]
-                hashes = found.hashes[length][whole] if len(whole) else np.empty(0, np.uint64)
-                yield pa.RecordBatch.from_arrays([pa.array(hashes[~parts.holds(hashes)].view(np.int64))], ["hash"])
-
-    return phrases.where("phrase != ''").select("lang", "phrase").mapInArrow(run, "hash long")
-
-
 def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     """Every phrase of one to four words that occurs ``least`` times or more in a language, and its exact count.
 
@@ -200,12 +230,9 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     proposed = stored(propose(docs), "proposed-phrases")
     n_bits = min(MOST_BITS, 1 << max(16, (BITS_A_PHRASE * proposed.count()).bit_length()))
     parts = phrase_set(proposed, n_bits)
-    enough = (F.col("n") >= least) | (F.col("phrase") == "")
-    found = stored(count_phrases(docs, parts).where(enough), "phrases")
-    missing = stored(_missing(found, parts), "missed-phrases")
-    if missing.isEmpty():
-        return found
-    return found.union(stored(count_phrases(docs, parts, phrase_set(missing, n_bits)).where(enough), "phrases"))
+    likely = phrase_set(stored(_likely(docs, parts, least), "likely-phrases"), n_bits)
+    counts = count_phrases(docs, parts, likely)
+    return stored(counts.where((F.col("n") >= least) | (F.col("phrase") == "")), "phrases")
 
 
 def _whole(value: str | int) -> Column:
