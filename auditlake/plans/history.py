@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from auditlake import schemas
 from auditlake.operators import reports
+from auditlake.plans.history_reports import AUDIT_TRAIL_SQL
 
 LOG_TABLE = "landed_log"
 AUDIT_TABLE = "landed_audit"
@@ -134,6 +135,20 @@ class HistoryStore:
         self.audit_trail().createOrReplaceTempView(name)
         return self.spark.table(name)
 
+    def publish_view(self, name: str = "audit_trail") -> None:
+        """Name the audit trail in Spark's catalog, for all sessions and for as long as the catalog lasts.
+
+        The view reads the store's folders anew for each query, so it shows later loads too. After a reset or
+        repair, publish it again, as tables then lie in other folders.
+        """
+        text = AUDIT_TRAIL_SQL
+        for table in (LOG_TABLE, AUDIT_TABLE):
+            if self._read(table).isEmpty():  # a file without rows tells readers the columns
+                first_day = f"{self.path(table)}/{PARTITION_COLUMN}=1970-01-01"
+                self.spark.createDataFrame([], TABLES[table][0]).write.mode("append").parquet(first_day)
+            text = text.replace(f"{table} ", f"parquet.`{self.path(table)}` ")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {text}")
+
     # -- writes ----------------------------------------------------------
     def _write(self, table: str, rows: DataFrame, path: str | None = None) -> None:
         schema, partitioned = TABLES[table]

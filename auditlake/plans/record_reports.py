@@ -111,14 +111,14 @@ def _first_seen_clean(records: DataFrame, database: str, keep: list[str]) -> Dat
 def audit_trail_from_records(spark: SparkSession, tables_dir: str, database: str = C.DEFAULT_DATABASE) -> DataFrame:
     """The audit trail built from raw records without history: clean rows with parsed session-audit fields."""
     rows = _first_seen_clean(_records(spark, tables_dir), database, ["log_time_ist", "user_name", "message", "error_severity"])
-    payload = F.when(A.is_session_audit("message"), A.session_payload("message"))
-    parsed = rows.withColumn("_a", A.parse_payload(payload, A.STANDARD))
-    return parsed.select(
+    payloads = rows.withColumn("payload", F.when(A.is_session_audit("message"), A.session_payload("message")))
+    events = audit_ops.recover_object_names(audit_ops.parse_audit_events(payloads))
+    return events.select(
         "session_id",
         "session_line_num",
         "log_time_ist",
         "user_name",
-        *[F.col(f"_a.{f}").alias(f) for f in schemas.AUDIT_PAYLOAD_FIELDS],
+        *schemas.AUDIT_PAYLOAD_FIELDS,
         C.error_message().alias("error_message"),
         "log_file_path",
     )

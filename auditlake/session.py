@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: adaptive execution (coalescing small shuffles,
 # splitting skewed join partitions), no zone shift on timestamps, and the UI off.
@@ -42,3 +44,16 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
     if not value:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for work tables and checkpoints")
     return value
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage, with a checkpoint that survives lost executors.
+
+    A local session without a checkpoint folder gets a new temporary one; a cluster has to name a shared one.
+    """
+    spark = df.sparkSession
+    context = spark.sparkContext
+    if not context._jsc.sc().getCheckpointDir().isDefined():
+        local = context.master.startswith("local") and not checkpoint_dir(spark)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="auditlake-checkpoints-") if local else require_checkpoint_dir(spark))
+    return df.checkpoint()
