@@ -3,7 +3,8 @@
 Each paragraph passes points, one for itself, one for each comma and one for every hundred
 characters, to the elements around it, fewer the farther they are. An element's points are
 discounted by its link density. The element with most points is the main container; its
-siblings are kept as well if they hold text of their own rather than links.
+siblings are kept as well if they hold text of their own rather than links, however short they are. Beside
+an article element, which should be complete, they need some weight too.
 
 Forms, and elements whose class or id names a menu, an advert or the like, are dropped before that, unless
 the article itself lies in them: wrappers and articles often name their side bars or topics there.
@@ -33,7 +34,7 @@ ARTICLES = frozenset({"article", "main"})
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never part of an article.
 NO_TEXT = frozenset(
-    "aside audio button canvas datalist dialog footer head iframe label math menu nav noframes noscript object "
+    "annotation aside audio button canvas datalist dialog footer head iframe label menu nav noframes noscript object "
     "optgroup option script search select style svg template textarea title video".split()
 )
 # Words of class names and ids that mark menus, adverts, notices, comments and the like.
@@ -278,8 +279,7 @@ def main_text(html: str) -> str:
     kept = {id(best)}
     for sibling in best.parent.items if best.parent else []:
         if isinstance(sibling, Element) and sibling.chars and sibling.link_density <= MOST_LINKED:
-            own_text = sibling.tag in PARAGRAPHS and best.tag not in ARTICLES
-            if own_text or sibling.score >= SIBLING_SHARE * best.score:
+            if best.tag not in ARTICLES or sibling.score >= SIBLING_SHARE * best.score:
                 kept.add(id(sibling))
     lines = []
     for element, text, _ in blocks:

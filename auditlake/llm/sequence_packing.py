@@ -133,12 +133,12 @@ def places(patterns: list[Pattern]) -> dict[str, np.ndarray]:
 
 def _numbered(pieces: DataFrame, total: int) -> DataFrame:
     """Number the pieces of each length from 0. Parts of bounded size are numbered apart and then follow each other."""
-    part = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(total // PIECES_A_PART + 1))
+    part = F.pmod(F.xxhash64("row"), F.lit(total // PIECES_A_PART + 1))
     pieces = pieces.withColumn("part", part)
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     sizes = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
     offsets = sizes.select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    within = F.row_number().over(Window.partitionBy("length", "part").orderBy("doc_id", "piece")) - 1
+    within = F.row_number().over(Window.partitionBy("length", "part").orderBy("row")) - 1
     numbered = pieces.withColumn("within", within).join(offsets, ["length", "part"])
     return numbered.withColumn("number", F.col("before") + F.col("within")).drop("part", "before", "within")
 
@@ -152,7 +152,8 @@ def pack_documents(docs: DataFrame, rank_file: str, sequence: int = SEQUENCE, en
     A null or empty text is one piece with only ``end_id``. Rows with a null or repeated id are packed
     like any other; other columns are ignored. ``rank_file`` must exist on every executor.
     """
-    pieces = stored(cut_documents(docs, rank_file, sequence, end_id), "pieces")
+    numbered = cut_documents(docs, rank_file, sequence, end_id).withColumn("row", F.monotonically_increasing_id())
+    pieces = stored(numbered, "pieces")
     counts = Counter({r.length: r.n for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()})
     plan = places(pack(counts, sequence))
     names = [field.split()[0] for field in PACKED.split(", ")]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from auditlake.llm.components import least_reachable
 from auditlake.llm.texts import slices
-from auditlake.llm.work_tables import stored
+from auditlake.llm.work_tables import free_name, stored
 
 SEED = 42
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
@@ -104,10 +104,11 @@ def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_distance
     Rows are told apart by a number of their own, so ids may repeat or be null. Of rows with the same id any one
     is kept, and one with a null id only if its component has no other.
     """
-    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_rows")
-    found = fingerprint_documents(numbered, shingle_words, ["_row", "doc_id"])
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first")
-    nodes = stored(found.groupBy("fingerprint").agg(first).select(F.col("first._row").alias("node"), "fingerprint", "first"), "nodes")
+    row = free_name(docs, "row")
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered_rows")
+    found = fingerprint_documents(numbered, shingle_words, [row, "doc_id"])
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", row)).alias("first")
+    nodes = stored(found.groupBy("fingerprint").agg(first).select(F.col(f"first.{row}").alias("node"), "fingerprint", "first"), "nodes")
     least = least_reachable(link_fingerprints(nodes, max_distance))
     components = nodes.join(least, "node", "left").groupBy(F.coalesce("least", "node")).agg(F.min("first").alias("first"))
-    return numbered.join(components.select("first._row"), "_row", "left_semi").select(docs.columns)
+    return numbered.join(components.select(f"first.{row}"), row, "left_semi").select(docs.columns)

@@ -36,7 +36,7 @@ from auditlake.llm.texts import (
     windows_within,
     word_hashes,
 )
-from auditlake.llm.work_tables import stored
+from auditlake.llm.work_tables import free_name, stored
 
 WINDOW = 20
 
@@ -167,9 +167,11 @@ def mark_repeats(column: pa.Array, spans: pa.Array, window: int) -> tuple[Texts,
     return texts, words, covered(first, lengths, len(hashes))
 
 
-def _with_spans(docs: DataFrame, window: int) -> DataFrame:
-    spans = repeated_spans(docs, window).withColumnRenamed("doc_id", "_span_id").withColumnRenamed("spans", "_spans")
-    return docs.join(spans, docs["doc_id"] == spans["_span_id"], "left").drop("_span_id")
+def _with_spans(docs: DataFrame, window: int) -> tuple[DataFrame, str]:
+    """``docs`` with one more column for the spans of :func:`repeated_spans`, and its name."""
+    span_id, name = free_name(docs, "span_id"), free_name(docs, "spans")
+    spans = repeated_spans(docs, window).select(F.col("doc_id").alias(span_id), F.col("spans").alias(name))
+    return docs.join(spans, F.col("doc_id") == F.col(span_id), "left").drop(span_id), name
 
 
 DEDUPED = "doc_id long, n_words long, n_removed long, kept_text string"
@@ -186,7 +188,7 @@ def kept_words(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            texts, words, removed = mark_repeats(batch.column("text"), batch.column("_spans"), window)
+            texts, words, removed = mark_repeats(batch.column("text"), batch.column(spans), window)
             kept = []
             for i in range(len(texts)):
                 found = texts[i].split()
@@ -196,7 +198,8 @@ def kept_words(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             columns = [batch.column("doc_id"), *counts, pa.array(kept, pa.binary()).cast(pa.string())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_removed", "kept_text"])
 
-    return _with_spans(docs.select("doc_id", "text"), window).mapInArrow(run, DEDUPED)
+    marked, spans = _with_spans(docs.select("doc_id", "text"), window)
+    return marked.mapInArrow(run, DEDUPED)
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -210,7 +213,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            texts, words, removed = mark_repeats(batch.column("text"), batch.column("_spans"), window)
+            texts, words, removed = mark_repeats(batch.column("text"), batch.column(spans), window)
             new = batch.column("text").to_pylist()
             changed = np.flatnonzero(sums_between(removed, words.first))
             for i in changed:
@@ -226,4 +229,5 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 columns["n_chars"] = pa.array(counts, columns["n_chars"].type)
             yield pa.RecordBatch.from_pydict(columns)
 
-    return _with_spans(docs, window).mapInArrow(run, docs.schema)
+    marked, spans = _with_spans(docs, window)
+    return marked.mapInArrow(run, docs.schema)

@@ -21,7 +21,11 @@ from pyspark.sql import functions as F
 
 from auditlake.llm.work_tables import stored
 
-SAMPLE = 20_000  # vectors that centres and probes are fitted to
+SAMPLE = 20_000  # vectors that centres and probes are fitted to, at least
+SAMPLE_A_LIST = 40
+MOST_LISTS = 4096
+TILE = 4_000_000  # pairs compared at a time
+FARTHEST = 1e12  # how far from the middle a component may lie, in typical distances
 BOUND_SAMPLE = 2_000  # vectors that give a first bound on a query's distances
 TEST_QUERIES = 200
 ROUNDS = 8  # of k-means
@@ -38,14 +42,23 @@ def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ListIndex:
-    """Centres of lists of rotated vectors; how many lists to probe; and a sample of vectors with their lists."""
+    """Centres of lists of rotated vectors; how many lists to probe; and a sample of vectors with their lists.
 
+    Before they are rotated, vectors are moved to the ``middle`` of the sample and divided by their typical distance from
+    it, so that distances in single precision are right wherever the vectors lie.
+    """
+
+    middle: np.ndarray
+    distance: float
     rotation: np.ndarray
     centres: np.ndarray
     probes: int
     sample: np.ndarray
     sample_lists: np.ndarray
 
+    def rotated(self, vectors: np.ndarray) -> np.ndarray:
+        return _centred(vectors, self.middle, self.distance) @ self.rotation
+
     def own_list(self, rotated: np.ndarray) -> np.ndarray:
         return distances(rotated, self.centres).argmin(axis=1)
 
@@ -66,13 +79,20 @@ class ListIndex:
         return np.partition(near, 2 * k - 1, axis=1)[:, 2 * k - 1]
 
 
-def fit_index(sample: np.ndarray, k: int, recall: float = RECALL, seed: int = 0) -> ListIndex:
+def _centred(vectors: np.ndarray, middle: np.ndarray, distance: float) -> np.ndarray:
+    return np.clip((vectors / distance) - middle / distance, -FARTHEST, FARTHEST).astype(np.float32)
+
+
+def fit_index(sample: np.ndarray, k: int, lists: int, recall: float = RECALL, seed: int = 0) -> ListIndex:
     """Centres by k-means, and as many probes as find ``recall`` of the ``k`` nearest within the sample."""
     random = np.random.default_rng(seed)
     width = sample.shape[1]
     rotation = np.linalg.qr(random.standard_normal((width, width)))[0].astype(np.float32)
-    rotated = sample.astype(np.float32) @ rotation
-    lists = int(np.clip(len(sample) ** 0.5 / 2, 1, 1024))
+    sample = sample.astype(np.float64)
+    middle = np.median(sample, axis=0) if len(sample) else np.zeros(width)
+    distance = float(np.median(np.abs(sample - middle).max(axis=1))) if len(sample) else 1.0
+    distance = distance if distance > 0 else 1.0
+    rotated = _centred(sample, middle, distance) @ rotation
     centres = rotated[random.permutation(len(rotated))[:lists]].copy()
     for _ in range(ROUNDS if len(rotated) else 0):
         nearest = distances(rotated, centres).argmin(axis=1)
@@ -88,7 +108,7 @@ def fit_index(sample: np.ndarray, k: int, recall: float = RECALL, seed: int = 0)
         rank = np.argsort(np.argsort(distances(tested, centres), axis=1), axis=1)  # of each list for each query
         needed = np.sort(np.take_along_axis(rank, own_list[near], axis=1).ravel())
         probes = int(needed[int(recall * (len(needed) - 1))]) + 1
-    return ListIndex(rotation, centres, probes, rotated[:BOUND_SAMPLE], own_list[:BOUND_SAMPLE])
+    return ListIndex(middle, distance, rotation, centres, probes, rotated[:BOUND_SAMPLE], own_list[:BOUND_SAMPLE])
 
 
 def scan(queries: np.ndarray, vectors: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -151,16 +171,20 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 10, rec
     vectors = vectors.select(F.col("ids")[0].alias("id"), "ids", "vector")
     queries = stored(rows.where(is_query).join(vectors, "vector").select(F.col("vec_id").alias("query_id"), "id"), "queries")
 
-    sample = vectors.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(SAMPLE).collect()
-    index = fit_index(np.frombuffer(b"".join(r.vector for r in sample), kind).reshape(-1, width), k + 1, recall)
+    n_vectors = vectors.count()
+    lists = int(np.clip(n_vectors**0.5 / 2, 1, MOST_LISTS))
+    sample = vectors.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(max(SAMPLE, SAMPLE_A_LIST * lists)).collect()
+    index = fit_index(np.frombuffer(b"".join(r.vector for r in sample), kind).reshape(-1, width), k + 1, lists, recall)
 
-    def blocks(probed: bool):
+    def blocks(probed: bool, everywhere: bool = False):
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 ids = batch.column("id").to_numpy()
                 values = _unpacked(batch.column("vector"), kind).reshape(-1, width)
-                rotated = values.astype(np.float32) @ index.rotation
-                if probed:
+                rotated = index.rotated(values)
+                if everywhere:
+                    wanted = np.ones((len(ids), len(index.centres)), bool)
+                elif probed:
                     wanted = index.probed(rotated, k + 1)
                 else:
                     wanted = index.own_list(rotated)[:, None] == np.arange(len(index.centres))
@@ -174,25 +198,46 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 10, rec
 
         return run
 
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids, query_ids = (np.frombuffer(row[c], np.int64) for c in ("ids", "query_ids"))
-                exact, wanted = (np.frombuffer(row[c], kind).reshape(-1, width) for c in ("vectors", "query_vectors"))
-                rotated, turned = (x.astype(np.float32) @ index.rotation for x in (wanted, exact))
-                query, vector = scan(rotated, turned, index.bounds(rotated, k + 1))
-                score = np.sqrt(((wanted[query].astype(np.float64) - exact[vector]) ** 2).sum(axis=1))
-                order = np.lexsort((ids[vector], score, query))
-                query, vector, score = query[order], vector[order], score[order]
-                place = np.arange(len(query)) - np.searchsorted(query, query)
-                best = place <= k
-                columns = [pa.array(query_ids[query[best]]), pa.array(ids[vector[best]]), pa.array(score[best])]
-                yield pa.RecordBatch.from_arrays(columns, ["query", "found", "score"])
-
-    lists = vectors.select("id", "vector").mapInArrow(blocks(probed=False), BLOCKS)
-    wanted = vectors.select("id", "vector").join(queries.select("id").distinct(), "id", "left_semi").mapInArrow(blocks(probed=True), BLOCKS)
-    wanted = wanted.select("list", F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
-    pairs = lists.join(wanted, "list").drop("list").mapInArrow(search, PAIRS)
+    def nearest(query_ids: np.ndarray, wanted: np.ndarray, ids: np.ndarray, exact: np.ndarray, everything: bool) -> pa.RecordBatch:
+        """The nearest of the vectors ``exact`` for each of some queries, of all or of those that pass the tests."""
+        if everything:
+            query, vector = np.divmod(np.arange(len(wanted) * len(exact)), len(exact))
+        else:
+            rotated = index.rotated(wanted)
+            query, vector = scan(rotated, index.rotated(exact), index.bounds(rotated, k + 1))
+        score = np.sqrt(((wanted[query].astype(np.float64) - exact[vector]) ** 2).sum(axis=1))
+        order = np.lexsort((ids[vector], score, query))
+        query, vector, score = query[order], vector[order], score[order]
+        best = np.arange(len(query)) - np.searchsorted(query, query) <= k
+        columns = [pa.array(query_ids[query[best]]), pa.array(ids[vector[best]]), pa.array(score[best])]
+        return pa.RecordBatch.from_arrays(columns, ["query", "found", "score"])
+
+    def search(everything: bool):
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in batch.to_pylist():
+                    ids, query_ids = (np.frombuffer(row[c], np.int64) for c in ("ids", "query_ids"))
+                    exact, wanted = (np.frombuffer(row[c], kind).reshape(-1, width) for c in ("vectors", "query_vectors"))
+                    step = max(1, TILE // len(ids))
+                    for i in range(0, len(query_ids), step):
+                        yield nearest(query_ids[i : i + step], wanted[i : i + step], ids, exact, everything)
+
+        return run
+
+    in_lists = vectors.select("id", "vector").mapInArrow(blocks(probed=False), BLOCKS)
+
+    def compared(asked: DataFrame, everything: bool) -> DataFrame:
+        wanted = vectors.select("id", "vector").join(asked, "id", "left_semi").mapInArrow(blocks(True, everything), BLOCKS)
+        wanted = wanted.select("list", F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
+        return in_lists.join(wanted, "list").drop("list").mapInArrow(search(everything), PAIRS)
+
+    asked = queries.select("id").distinct()
+    pairs = stored(compared(asked, everything=False), "near_pairs")
+    # Tests can drop too many candidates of a vector far from all others. Such queries are compared with everything.
+    answered = pairs.groupBy(F.col("query").alias("id")).agg(F.count("*").alias("n")).where(F.col("n") >= min(k + 1, n_vectors))
+    short = stored(asked.join(answered, "id", "left_anti"), "short_queries")
+    if not short.isEmpty():
+        pairs = pairs.join(short, F.col("query") == F.col("id"), "left_anti").union(compared(short, everything=True))
 
     def first(frame: DataFrame, group: str, found: str, n: int) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy(group).orderBy("score", found))

@@ -12,6 +12,7 @@ import base64
 import datetime as dt
 import gzip
 import hashlib
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from urllib.parse import quote
@@ -99,10 +100,17 @@ def _with_originals(pages: DataFrame, least_bytes: int) -> DataFrame:
     return found.select("page_id", "url", "html", F.when(other, F.col("latest")).alias("refers_to"))
 
 
+def file_system(address: str) -> tuple[FileSystem, str]:
+    """The file system and path of an address as Spark writes it."""
+    address = re.sub(r"^s3[an]://", "s3://", address)
+    address = re.sub(r"^file:/+", "/", address)
+    return FileSystem.from_uri(address)
+
+
 def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: dt.datetime | None = None) -> DataFrame:
     """Write a record for each page into archives below ``folder`` and return their index, which is stored.
 
-    ``folder`` is a path or address that pyarrow can write to from every executor. Payloads of at least
+    ``folder`` is a path or address that every executor can write to. Payloads of at least
     ``least_bytes`` are written once. Null pages have an empty payload; rows with a null id get a random
     record id; repeated rows get a record each. An archive left by a failed task is in no index.
     """
@@ -111,7 +119,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: dt
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         archive = f"{folder}/{uuid.uuid4().hex}.warc.gz"
-        store, path = FileSystem.from_uri(archive)
+        store, path = file_system(archive)
         offset = 0
         with store.open_output_stream(path, compression=None) as out:
             for batch in slices(batches, "html"):
@@ -125,7 +133,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: dt
                     offset += len(packed)
                 yield _batch(rows, INDEX, names)
 
-    store, path = FileSystem.from_uri(folder)
+    store, path = file_system(folder)
     store.create_dir(path, recursive=True)
     return stored(_with_originals(pages, least_bytes).mapInArrow(run, INDEX), "warc_index")
 
@@ -163,7 +171,7 @@ def read_records(selected: DataFrame) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for group in batch.to_pylist():
-                store, path = FileSystem.from_uri(group["archive"])
+                store, path = file_system(group["archive"])
                 with store.open_input_file(path) as archive:
                     for records in coalesce_ranges([(r["offset"], r["length"]) for r in group["records"]]):
                         start = records[0][0]

@@ -127,3 +127,31 @@ def test_few_or_no_vectors(spark):
     got = vector_search.nearest_neighbours(few, F.col("vec_id") == 0).orderBy("rank").collect()
     assert [(r.vec_id, r.score) for r in got] == [(2, 0.5), (1, 1.0)]
     assert vector_search.nearest_neighbours(few.limit(0), F.col("vec_id") == 0).collect() == []
+
+
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ("<div><section><p>{long}</p></section><section><h2>Part two</h2><p>Short close, with a point.</p></section></div>", "{long}\nPart two\nShort close, with a point."),
+        ("<div><div>{long}</div><div>One.</div><div><div>Two.</div></div></div>", "{long}\nOne.\nTwo."),
+        ("<p>Let <math><mi>x</mi><annotation>\\x</annotation></math> be two. {long}</p>", "Let x be two. {long}"),
+    ],
+)
+def test_short_sections_and_formulas_stay(html, text):
+    long = "A long sentence, with commas, goes on and on. " * 60
+    assert main_text(html.replace("{long}", long)) == text.replace("{long}", long.strip())
+
+
+@pytest.mark.parametrize("mean, spread", [(0, 1), (1000, 1), (3000, 1), (0, 1e19), (0, 1e-12)])
+def test_neighbours_are_found_wherever_the_vectors_lie(spark, mean, spread):
+    vectors = np.random.default_rng(9).standard_normal((2000, 16)) * spread + mean
+    vectors[7] *= 1e6  # far from all others
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = vector_search.nearest_neighbours(table, F.expr("vec_id % 100 = 0 or vec_id = 7")).collect()
+    assert len(got) == 210
+    hits = 0
+    for query in {r.query_id for r in got}:
+        distance = np.sqrt(((vectors - vectors[query]) ** 2).sum(axis=1))
+        distance[query] = np.inf
+        hits += len(set(np.argsort(distance, kind="stable")[:10]) & {r.vec_id for r in got if r.query_id == query})
+    assert hits >= 0.9 * len(got)
