@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from auditlake.llm import quality_classifier, quality_rules, sequence_packing, simhash_dedup, substring_dedup
 from auditlake.llm.queries import BYTE_RANKS, vocabulary
-from auditlake.llm.work_tables import stored
+from auditlake.llm.work_tables import drop, new_table, stored, tables_dropped
 
 
 def drop_rule_breakers(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -49,8 +49,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``; returns the last one's result."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    """Apply all stages to the folder's ``documents``; returns the last one's result.
+
+    Only that stays in the work folder. What a stage stored meanwhile goes with its end, and its result once the next one is
+    stored.
+    """
+    docs, before = spark.read.parquet(f"{tables_dir}/documents.parquet"), None
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "_"))
+        path = new_table(spark, name.replace(" ", "_"))
+        with tables_dropped(spark):
+            docs = stored(stage(spark, docs, tables_dir), name, path)
+        if before:
+            drop(spark, before)
+        before = path
     return docs
