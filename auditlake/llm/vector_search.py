@@ -140,7 +140,7 @@ def _unpacked(column: pa.Array, kind: np.dtype) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
-BLOCKS = "list int, ids binary, vectors binary"
+BLOCKS = "list int, ids binary, vectors binary, bounds binary"
 PAIRS = "query long, found long, score double"
 
 
@@ -182,6 +182,7 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 10, rec
                 ids = batch.column("id").to_numpy()
                 values = _unpacked(batch.column("vector"), kind).reshape(-1, width)
                 rotated = index.rotated(values)
+                near = index.bounds(rotated, k + 1) if probed and not everywhere else np.full(len(ids), np.inf)
                 if everywhere:
                     wanted = np.ones((len(ids), len(index.centres)), bool)
                 elif probed:
@@ -193,18 +194,15 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 10, rec
                     pa.array([number for number, _ in members], pa.int32()),
                     pa.array([ids[m].tobytes() for _, m in members], pa.binary()),
                     pa.array([values[m].tobytes() for _, m in members], pa.binary()),
+                    pa.array([near[m].astype(np.float64).tobytes() if probed else b"" for _, m in members], pa.binary()),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["list", "ids", "vectors"])
+                yield pa.RecordBatch.from_arrays(columns, ["list", "ids", "vectors", "bounds"])
 
         return run
 
-    def nearest(query_ids: np.ndarray, wanted: np.ndarray, ids: np.ndarray, exact: np.ndarray, everything: bool) -> pa.RecordBatch:
-        """The nearest of the vectors ``exact`` for each of some queries, of all or of those that pass the tests."""
-        if everything:
-            query, vector = np.divmod(np.arange(len(wanted) * len(exact)), len(exact))
-        else:
-            rotated = index.rotated(wanted)
-            query, vector = scan(rotated, index.rotated(exact), index.bounds(rotated, k + 1))
+    def nearest(query_ids: np.ndarray, wanted: np.ndarray, bounds: np.ndarray, ids: np.ndarray, exact: np.ndarray, turned: np.ndarray) -> pa.RecordBatch:
+        """The nearest of the vectors ``exact``, which are also given ``turned``, for each of some queries."""
+        query, vector = scan(index.rotated(wanted), turned, bounds)
         score = np.sqrt(((wanted[query].astype(np.float64) - exact[vector]) ** 2).sum(axis=1))
         order = np.lexsort((ids[vector], score, query))
         query, vector, score = query[order], vector[order], score[order]
@@ -212,24 +210,23 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 10, rec
         columns = [pa.array(query_ids[query[best]]), pa.array(ids[vector[best]]), pa.array(score[best])]
         return pa.RecordBatch.from_arrays(columns, ["query", "found", "score"])
 
-    def search(everything: bool):
-        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in batch.to_pylist():
-                    ids, query_ids = (np.frombuffer(row[c], np.int64) for c in ("ids", "query_ids"))
-                    exact, wanted = (np.frombuffer(row[c], kind).reshape(-1, width) for c in ("vectors", "query_vectors"))
-                    step = max(1, TILE // len(ids))
-                    for i in range(0, len(query_ids), step):
-                        yield nearest(query_ids[i : i + step], wanted[i : i + step], ids, exact, everything)
-
-        return run
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                ids, query_ids = (np.frombuffer(row[c], np.int64) for c in ("ids", "query_ids"))
+                exact, wanted = (np.frombuffer(row[c], kind).reshape(-1, width) for c in ("vectors", "query_vectors"))
+                bounds, turned = np.frombuffer(row["bounds"], np.float64), index.rotated(exact)
+                step = max(1, TILE // len(ids))
+                for i in range(0, len(query_ids), step):
+                    some = slice(i, i + step)
+                    yield nearest(query_ids[some], wanted[some], bounds[some], ids, exact, turned)
 
-    in_lists = vectors.select("id", "vector").mapInArrow(blocks(probed=False), BLOCKS)
+    in_lists = vectors.select("id", "vector").mapInArrow(blocks(probed=False), BLOCKS).drop("bounds")
 
     def compared(asked: DataFrame, everything: bool) -> DataFrame:
         wanted = vectors.select("id", "vector").join(asked, "id", "left_semi").mapInArrow(blocks(True, everything), BLOCKS)
-        wanted = wanted.select("list", F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
-        return in_lists.join(wanted, "list").drop("list").mapInArrow(search(everything), PAIRS)
+        wanted = wanted.select("list", F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"), "bounds")
+        return in_lists.join(wanted, "list").drop("list").mapInArrow(search, PAIRS)
 
     asked = queries.select("id").distinct()
     pairs = stored(compared(asked, everything=False), "near_pairs")
