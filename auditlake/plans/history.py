@@ -5,7 +5,8 @@ Layout under one location::
     <location>/landed_log/    log rows, partitioned by log_date
     <location>/landed_audit/  session-audit events, partitioned by log_date
     <location>/load_ledger/   one row per file per run
-    <location>/_staging/<run>/ per-run staging tables
+    <location>/quarantine/<run>/ the bad records that a run found
+    <location>/_staging/<run>/ staging tables of a run, dropped at its end
 
 Histories are insert-only: a run appends new rows and never rewrites old
 ones, so a crash leaves at most whole committed appends behind and a rerun
@@ -95,6 +96,7 @@ class HistoryStore:
         self.begin_run()
         for table, (schema, _) in TABLES.items():
             self.replace(table, self.spark.createDataFrame([], schema))
+        self.drop_staging()
         return self
 
     def adopt(
@@ -191,6 +193,12 @@ class HistoryStore:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def quarantine(self, bad: DataFrame) -> DataFrame:
+        """Keep the bad records of this run, then read them back."""
+        path = f"{self.location}/quarantine/{self.run_id}"
+        bad.write.parquet(path)
+        return self.spark.read.schema(bad.schema).parquet(path)
+
     def drop_staged(self, *names: str) -> None:
         """Remove staging tables that this run wrote and no longer needs."""
         fs, jvm = self._fs()
@@ -200,6 +208,4 @@ class HistoryStore:
     def drop_staging(self) -> None:
         """Remove this run's staging folder (made by this run only)."""
         fs, jvm = self._fs()
-        p = jvm.org.apache.hadoop.fs.Path(f"{self.location}/_staging/{self.run_id}")
-        if fs.exists(p):
-            fs.delete(p, True)
+        fs.delete(jvm.org.apache.hadoop.fs.Path(f"{self.location}/_staging/{self.run_id}"), True)

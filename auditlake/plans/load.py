@@ -39,13 +39,16 @@ BROADCAST_KEY_LIMIT = 2_000_000
 # Up to this many files, the file list joins records as a broadcast.
 BROADCAST_FILE_LIMIT = 200_000
 
+# Numbers the rows of a staged batch, so that chosen ones can be fetched whole.
+ROW = "batch_row"
+
 STOP = "stop"
 SKIP_ROWS = "skip_rows"
 
 
 @dataclass
 class LoadResult:
-    """What a load run did."""
+    """What a load run did: its ledger rows, the rows with its time in both histories, and the bad records."""
 
     ledger: DataFrame
     inserted_log: DataFrame
@@ -101,9 +104,9 @@ def unseen(rows: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def clean_typed(batch: DataFrame, database: str) -> DataFrame:
-    """Database filter, blank cleaning and typing of a raw batch."""
+    """Database filter, blank cleaning and typing of a raw batch, with its rows numbered once it is staged."""
     clean = record_ops.clean_records(batch, database)
-    return record_ops.with_typed_fields(clean)
+    return record_ops.with_typed_fields(clean).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def valid_rows(typed: DataFrame) -> DataFrame:
@@ -112,8 +115,13 @@ def valid_rows(typed: DataFrame) -> DataFrame:
 
 
 def new_log_rows(store: HistoryStore, typed: DataFrame, batch_time: dt.datetime) -> DataFrame:
-    """Log rows of a batch whose key the log history lacks, earliest file first, with age and lineage."""
-    fresh = record_ops.first_seen(unseen(valid_rows(typed), store.log()))
+    """Log rows of a batch whose key the log history lacks, earliest file first, with age and lineage.
+
+    They are chosen by key and place alone; messages and other wide columns are read for the chosen ones only.
+    """
+    places = valid_rows(typed).select(*schemas.KEY, "file_date", "log_file_path", "record_no", ROW)
+    chosen = record_ops.first_seen(unseen(places, store.log())).select(ROW)
+    fresh = typed.join(chosen, ROW, "left_semi")
     return fresh.select(
         *schemas.LOG_FIELD_NAMES,
         C.millis_between("session_start_time_ist", "log_time_ist").alias("duration_ms"),
@@ -161,7 +169,7 @@ def validate_files(
     """
     bad = quality.reasons(quality.record_problems(batch, database, mode))
     if store is not None:
-        bad = store.stage("quarantine", bad)
+        bad = store.quarantine(bad)
     dated = bad.join(files.select("log_file_path", "log_file_date"), "log_file_path")
     first = dated.agg(F.min(F.struct("log_file_date", "log_file_path")).alias("f")).first()["f"]
     blocking = (first.log_file_date, first.log_file_path) if first is not None else None
@@ -181,7 +189,7 @@ def files_before(files: DataFrame, blocking: tuple[dt.date, str] | None) -> Data
 def load_files(
     store: HistoryStore,
     records: DataFrame,
-    files: DataFrame,
+    files: DataFrame | None,
     batch_time: dt.datetime,
     batch_type: str = "AUTO",
     database: str = C.DEFAULT_DATABASE,
@@ -191,7 +199,7 @@ def load_files(
 ) -> LoadResult:
     """Load the given files' records into the store.
 
-    ``files`` has ``log_file_path`` and ``log_file_date``. With ``on_invalid``
+    ``files`` has ``log_file_path`` and ``log_file_date``; without it, all files among the records are loaded. With ``on_invalid``
     ``stop``, a file holding a bad record and every later file are left out
     (earlier files load) and ``blocked_file`` names it; with ``skip_rows``,
     records missing a required field or holding an uncastable value are
@@ -200,16 +208,19 @@ def load_files(
     with the same time leaves the ledger unchanged.
     """
     store.begin_run()
-    files = files.select("log_file_path", "log_file_date")
-    n_files = files.count()
-    batch = store.stage("raw_batch", records_of_files(records, files, n_files))
+    if files is None:
+        batch = store.stage("raw_batch", record_ops.with_file_order(records))
+        files = batch.select("log_file_path", F.col("file_date").alias("log_file_date")).distinct()
+    else:
+        files = files.select("log_file_path", "log_file_date")
+        batch = store.stage("raw_batch", records_of_files(records, files))
 
     quarantine = None
     blocking = None
     if on_invalid == STOP:
         quarantine, blocking = validate_files(batch, files, database, mode, store)
         files = files_before(files, blocking)
-        batch = batch.join(F.broadcast(files.select("log_file_path")), "log_file_path") if blocking else batch
+        batch = batch.join(files.select("log_file_path"), "log_file_path") if blocking else batch
     elif on_invalid == SKIP_ROWS:
         fine = F.size(quality.bad_fields()) == 0
         batch = batch.filter(fine)
@@ -230,8 +241,10 @@ def load_files(
     entries = ledger_ops.ledger_entries(files, counts, previous, batch_time, batch_type, status_mode)
     entries = store.stage("ledger_entries", entries)
     store.append_ledger(entries)
-    store.drop_staged("raw_batch", "clean_batch")
-    return LoadResult(entries, inserted_log, inserted_audit, quarantine, blocking[1] if blocking else None, batch_time)
+    store.drop_staging()
+    now = F.col("batch_time_ist") == ledger_ops.batch_time_literal(batch_time)
+    ledger = store.ledger().where(F.col("batch_id") > previous)
+    return LoadResult(ledger, store.log().where(now), store.audit().where(now), quarantine, blocking[1] if blocking else None, batch_time)
 
 
 def incremental_load(

@@ -1,6 +1,7 @@
 """Load runs: first load, reload, growth of an open file, repeated keys, crashes, bad files, empty files."""
 
 import datetime as dt
+import os
 import uuid
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from auditlake.plans import load as L
 from auditlake.plans import repair
 from auditlake.plans.history import HistoryStore
+from auditlake.sources import listing
 from tests.helpers import record, records_df
 
 D1, D2, D3, D4, D5 = (dt.date(2024, 1, d) for d in range(1, 6))
@@ -168,7 +170,25 @@ def test_a_load_writes_few_files_a_day_and_leaves_no_raw_copies(spark, store):
     _run(spark, store, rows, [_path(D1)], D2)
     days = store.log().selectExpr("log_date", "_metadata.file_name f").groupBy("log_date").agg(F.count_distinct("f").alias("n"))
     assert [r.n for r in days.collect()] == [1]
-    assert not store._exists(store.staging_path("raw_batch").removeprefix(store.location + "/"))
+    assert os.listdir(f"{store.location}/_staging") == []
+
+
+def test_staging_holds_only_the_file_staged_last(spark, store):
+    rows = _rows(_path(D1), 1, 3, D1) + _rows(_path(D2), 10, 2, D2)
+    for path in (_path(D1), _path(D2)):
+        staged = L.stage_clean_batch(store, records_df(spark, rows), path)
+    assert {(r.log_file_path, r.session_line_num) for r in staged.collect()} == {(_path(D2), "10"), (_path(D2), "11")}
+
+
+def test_files_are_listed_at_any_depth_with_their_size(spark, scratch):
+    os.makedirs(f"{scratch}/pglogs/db1/log/archive")
+    for name, text in (("log/postgresql_20240101.csv", ""), ("log/archive/x y.csv", "abc")):
+        with open(f"{scratch}/pglogs/db1/{name}", "w") as out:
+            out.write(text)
+    found = listing.list_files(spark, f"{scratch}/pglogs", r"/pglogs/([^/]+)/").collect()
+    assert {(r.log_file_path.removeprefix(scratch), r.host_name, r.file_name, r.size_bytes) for r in found} == {
+        ("/pglogs/db1/log/postgresql_20240101.csv", "db1", "postgresql_20240101.csv", 0), ("/pglogs/db1/log/archive/x y.csv", "db1", "x y.csv", 3)}
+    assert listing.list_files(spark, f"{scratch}/none").collect() == []
 
 
 def test_rebuild_starts_anew_and_can_be_repeated(spark, store):
