@@ -13,6 +13,7 @@ import functools
 import os
 import re
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -24,7 +25,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlake.llm.bin_completion import Pattern, pack
-from auditlake.llm.chunk_table import ChunkTable
 from auditlake.llm.texts import slices
 from auditlake.llm.work_tables import stored
 
@@ -41,10 +41,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 class ByteEncoder:
     """Token ids of texts by byte-level BPE, with special tokens' names as ordinary text.
 
-    A single space between two other characters always begins a new token, so the chunks between such
-    spaces are tokenised independently and looked up in a table of distinct chunks.
-
-    Long runs of white space overflow the stack of that tokeniser. Texts with such a run are given to another one,
+    Long runs of white space overflow the stack of the usual tokeniser. Texts with such a run are given to another one,
     which reads the same vocabulary from the ``.json`` file beside the rank file.
     """
 
@@ -53,11 +50,6 @@ class ByteEncoder:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.rank_file = rank_file
         self.model = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens={})
-        self.first = ChunkTable(self._segment, 8 << 20)
-        self.later = ChunkTable(lambda chunks: self._segment([" " + c for c in chunks]))
-
-    def _segment(self, chunks: list[str]) -> list[bytes]:
-        return [np.array(self.model.encode_ordinary(c), "<u4").tobytes() for c in chunks]
 
     @functools.cached_property
     def spacious_model(self) -> tokenizers.Tokenizer:
@@ -72,21 +64,15 @@ class ByteEncoder:
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
         if len(text) > LONG_TEXT and LONG_SPACE.search(text):
-            return np.array(self.spacious_model.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        chunks = text.split(" ")
-        if _touches_space(chunks):
-            return self._segment([text])[0]
-        return self.first.ids(chunks[:1]) + self.later.ids(chunks[1:])
-
-
-def _touches_space(chunks: list[str]) -> bool:
-    """Whether a chunk is empty or begins or ends with white space, so that its neighbours matter."""
-    return any(not c or c[0].isspace() or c[-1].isspace() for c in chunks)
+            ids = self.spacious_model.encode(text, add_special_tokens=False).ids
+        else:
+            ids = self.model.encode_ordinary(text)
+        return array("I", ids).tobytes()
 
 
 @functools.lru_cache(maxsize=2)
 def encoder(rank_file: str) -> ByteEncoder:
-    """One encoder per worker and vocabulary, so that its table serves later tasks too."""
+    """One encoder per worker and vocabulary, so that later tasks need not load it again."""
     return ByteEncoder(rank_file)
 
 
