@@ -68,6 +68,42 @@ def test_privileges_at_change_and_their_use_equal_a_plain_replay(spark):
     assert {k: v for k, v in usage.items() if k[3] != "DELETE"} == {k: (len(uses[k]), max(uses[k], default=None)) for k in held}
 
 
+def test_temporary_access_equals_a_plain_replay(spark):
+    rng, rows, users = random.Random(8), [], []
+    for _ in range(900):
+        server, table, user = rng.choice(["a", "b"]), rng.choice(["s.t", "s.u"]), rng.choice(["bob", "ann", None])
+        if rng.random() < 0.3 and user:
+            text = rng.choice([f"GRANT SELECT, UPDATE ON {table} TO {user}", f"REVOKE UPDATE ON {table} FROM {user}", f"REVOKE ALL ON {table} FROM {user}"])
+            rows.append((server, rng.randrange(2000), "ROLE", text.split()[0], table, text))
+        else:
+            rows.append((server, rng.randrange(2000), "WRITE", rng.choice(["UPDATE", "COPY"]), rng.choice([table, None]), "-- a change"))
+        users.append(user)
+
+    since, want = {}, {}
+    in_order = sorted((row[1], i) for i, row in enumerate(rows))
+    for minute, i in in_order:
+        server, _, kind, command, table, text = rows[i]
+        for privilege in ("SELECT", "UPDATE") if kind == "ROLE" else ():
+            key = (server, table, text.split()[-1], privilege)
+            if command == "GRANT" and privilege in text:
+                since.setdefault(key, (minute, i))
+            elif command == "REVOKE" and (privilege in text or " ALL " in text) and key in since:
+                begin = since.pop(key)
+                if minute - begin[0] <= 60:
+                    between = [j for m, j in in_order if begin < (m, j) < (minute, i)]
+                    done = [rows[j] for j in between if rows[j][2] == "WRITE" and (rows[j][0], rows[j][4], users[j]) == key[:3]]
+                    times = [row[1] for row in done]
+                    want[(*key, begin[0], minute)] = (len(done), sorted({row[3] for row in done}), min(times, default=None), max(times, default=None))
+
+    def minutes(at):
+        return None if at is None else int((at - START).total_seconds() // 60)
+
+    found = privileges.temporary_access(_audit(spark, rows), _users(spark, users), dt.timedelta(hours=1)).collect()
+    got = {(*r[:4], minutes(r.granted_at), minutes(r.revoked_at)): (r.events, r.commands, minutes(r.first_event_at), minutes(r.last_event_at)) for r in found}
+    assert len(found) == len(want) and got == want
+    assert {bool(n) for n, *_ in want.values()} == {True, False}
+
+
 def test_lineage_follows_chains_and_circles(spark):
     copies = ["insert into b select * from a", "insert into c select * from b", "create view d as select * from c join a on true",
               "insert into a select * from c", "insert into a select * from c", "select 1", "insert into x select * from x"]
