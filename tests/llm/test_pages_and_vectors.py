@@ -3,6 +3,8 @@
 import base64
 import gzip
 import hashlib
+import random
+import re
 
 import numpy as np
 import pytest
@@ -97,6 +99,37 @@ def test_rules_for_whole_hosts(spark):
     assert [(r.rule, r.verdict) for r in got] == [("a.org", "block"), ("a.org", "block"), ("a.org/x", "allow"), (None, "allow")]
 
 
+def _judge_one(url, listed):
+    """The longest entry that fits, by trying all of them; of equally long ones the greatest."""
+    host, path = re.match(r"[^:]*://([^/?#]*)([^?#]*)", url).groups()
+    fitting = []
+    for entry in listed:
+        name, slash, rest = entry.partition("/")
+        if f".{host.lower()}".endswith(f".{name}") and path.startswith(slash + rest):
+            fitting.append(entry)
+    best = max(fitting, key=lambda entry: (len(entry), entry), default=None)
+    return best, listed.get(best, "allow")
+
+
+@pytest.mark.parametrize("part_words, most_parts", [(1 << 20, 16), (4, 100), (4, 2)])
+def test_verdicts_equal_those_of_trying_every_rule(spark, monkeypatch, part_words, most_parts):
+    """With one filter, with one in many parts, and with a list too long for any."""
+    monkeypatch.setattr(url_filter, "PART_WORDS", part_words)
+    monkeypatch.setattr(url_filter, "MOST_PARTS", most_parts)
+    pick = random.Random(5)
+
+    def address():
+        host = ".".join(pick.choices(["a", "b", "ab", "org", "com"], k=pick.randint(1, 4)))
+        return host + pick.choice(["", "/"]) + "/".join(pick.choices(["", "x", "xy", "y"], k=pick.randint(0, 3)))
+
+    listed = {entry: pick.choice(["allow", "block"]) for entry in {address() for _ in range(150)}}
+    urls = [f"http://{address()}{pick.choice(['', '?x', '#/y'])}" for _ in range(600)]
+    rules = spark.createDataFrame(list(listed.items()), "entry string, verdict string")
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = url_filter.judge_urls(pages, rules).orderBy("page_id").collect()
+    assert [(r.rule, r.verdict) for r in got] == [_judge_one(url, listed) for url in urls]
+
+
 def test_nearest_neighbours(spark):
     random = np.random.default_rng(3)
     vectors = random.standard_normal((3000, 24)).astype(np.float32)
