@@ -7,6 +7,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from auditlake.operators import files as files_ops
 from auditlake.plans import load as L
 from auditlake.plans import repair
 from auditlake.plans.history import HistoryStore
@@ -215,3 +216,10 @@ def test_repair_reads_messages_anew_and_loses_nothing(spark, store):
     again = {r.session_line_num: r.change for r in repair.repair_audit_history(store).collect()}
     assert again == {1: "same", 2: "same", 3: "same", 4: "kept"}
     assert {r.statement for r in store.audit().collect()} == {"DELETE FROM s.t"}
+
+
+def test_name_patterns_are_not_tried_on_each_record(spark, store):
+    files = files_ops.discover_log_files(_listing(spark, [_path(D1)]))
+    chosen = L.records_of_files(records_df(spark, _rows(_path(D1), 1, 2, D1)), L.stage_file_list(store, files))
+    plan = chosen._jdf.queryExecution().optimizedPlan().toString()
+    assert chosen.count() == 2 and "RLIKE" not in plan and "regexp" not in plan
