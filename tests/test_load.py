@@ -223,3 +223,13 @@ def test_name_patterns_are_not_tried_on_each_record(spark, store):
     chosen = L.records_of_files(records_df(spark, _rows(_path(D1), 1, 2, D1)), L.stage_file_list(store, files))
     plan = chosen._jdf.queryExecution().optimizedPlan().toString()
     assert chosen.count() == 2 and "RLIKE" not in plan and "regexp" not in plan
+
+
+def test_numbered_rows_are_exact_for_many_rows_with_and_without_broadcast(spark, store, monkeypatch):
+    rows = store.stage("rows", spark.range(0, 100_000, 1, 3).select("id", F.monotonically_increasing_id().alias(L.ROW)))
+    wanted = rows.where("id % 7 = 3 or id between 32760 and 32775").select(L.ROW)
+    expected = [i for i in range(100_000) if i % 7 == 3 or 32760 <= i <= 32775]
+    for limit in (L.BROADCAST_BITMAP_LIMIT, 0):
+        monkeypatch.setattr(L, "BROADCAST_BITMAP_LIMIT", limit)
+        found = L.numbered_rows(store, f"chosen_{limit}", rows, wanted)
+        assert found.columns == ["id", L.ROW] and sorted(r.id for r in found.collect()) == expected
