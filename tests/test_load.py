@@ -7,6 +7,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from auditlake.functions import columns as C
 from auditlake.operators import files as files_ops
 from auditlake.plans import load as L
 from auditlake.plans import repair
@@ -233,3 +234,10 @@ def test_numbered_rows_are_exact_for_many_rows_with_and_without_broadcast(spark,
         monkeypatch.setattr(L, "BROADCAST_BITMAP_LIMIT", limit)
         found = L.numbered_rows(store, f"chosen_{limit}", rows, wanted)
         assert found.columns == ["id", L.ROW] and sorted(r.id for r in found.collect()) == expected
+
+
+def test_file_names_are_found_without_patterns(spark):
+    paths = spark.createDataFrame([("/a/b/x.csv",), ("x.csv",), ("/a/",), ("",), (None,)], "path string")
+    names = paths.select(C.file_name("path").alias("name"))
+    assert [r["name"] for r in names.collect()] == ["x.csv", "x.csv", "", "", None]
+    assert "regexp" not in names._jdf.queryExecution().analyzed().toString()
