@@ -241,3 +241,16 @@ def test_file_names_are_found_without_patterns(spark):
     names = paths.select(C.file_name("path").alias("name"))
     assert [r["name"] for r in names.collect()] == ["x.csv", "x.csv", "", "", None]
     assert "regexp" not in names._jdf.queryExecution().analyzed().toString()
+
+
+def test_a_merge_does_not_shuffle_messages_to_find_new_rows(spark, store, monkeypatch):
+    monkeypatch.setattr(L, "BROADCAST_KEY_LIMIT", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        typed = store.stage("typed", L.clean_typed(records_df(spark, _rows(_path(D1), 1, 5, D1)).withColumn("file_date", F.lit(D1)), "appdb"))
+        inserted = L.merge_server_log(store, typed, dt.datetime(2024, 1, 2, 5))
+        plan = inserted._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert inserted.count() == store.log().count() == 5
+    assert "Exchange hashpartitioning" not in plan and "Sort" not in plan
