@@ -254,3 +254,18 @@ def test_a_merge_does_not_shuffle_messages_to_find_new_rows(spark, store, monkey
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert inserted.count() == store.log().count() == 5
     assert "Exchange hashpartitioning" not in plan and "Sort" not in plan
+
+
+def test_a_load_parses_events_once_with_the_batch(spark, store, monkeypatch):
+    staged, stage = [], HistoryStore.stage
+    monkeypatch.setattr(HistoryStore, "stage", lambda self, name, df: staged.append(name) or stage(self, name, df))
+    rows = _rows(_path(D1), 1, 4, D1, audit=True)
+    rows[0]["message"] = 'AUDIT: SESSION,1,1,DDL,DROP TABLE,,,"DROP TABLE s.t, s.""u""",<none>,0'
+    rows[1]["message"] = "connection authorized"
+    rows[2] |= {"database_name": "other", "message": "AUDIT: SESSION,unreadable"}
+    ledger, res = _run(spark, store, rows, [_path(D1)], D2)
+    assert "batch" in staged and "audit_events" not in staged
+    assert [n for _, n, _, _ in ledger] == [3] and res.quarantine.count() == 0
+    events = store.audit().orderBy("session_line_num").collect()
+    assert [(r.session_line_num, r.object_type, r.object_name, r.statement) for r in events] == [
+        (1, "TABLE", "s.t", 'DROP TABLE s.t, s."u"'), (4, "TABLE", "s.t", "DELETE FROM s.t")]
