@@ -269,3 +269,17 @@ def test_a_load_parses_events_once_with_the_batch(spark, store, monkeypatch):
     events = store.audit().orderBy("session_line_num").collect()
     assert [(r.session_line_num, r.object_type, r.object_name, r.statement) for r in events] == [
         (1, "TABLE", "s.t", 'DROP TABLE s.t, s."u"'), (4, "TABLE", "s.t", "DELETE FROM s.t")]
+
+
+def test_the_trail_joins_without_messages(store):
+    plan = store.audit_trail()._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Join":
+        plan = plan.children().head()
+    assert "error_message" in plan.left().output().mkString() and " message#" not in plan.left().output().mkString(" ", " ", "")
+
+
+def test_adopted_histories_are_not_shuffled(spark, store):
+    _run(spark, store, _rows(_path(D1), 1, 6, D1), [_path(D1)], D2)
+    log = spark.createDataFrame(store.log().drop("log_date").collect(), store.log().drop("log_date").schema).repartition(3)
+    copy = HistoryStore(spark, f"{store.location}-copy").adopt(log=log)
+    assert copy.log().count() == 6 and len(copy.log().inputFiles()) == 3
