@@ -151,6 +151,18 @@ def test_pruned_probe_still_skips_replayed_keys(spark, store):
     assert "GreaterThanOrEqual(session_id," in plan and "LessThanOrEqual(session_id," in plan
 
 
+def test_keys_are_not_looked_up_in_an_empty_history(spark, store):
+    rows = _rows(_path(D1), 1, 3, D1) + _rows(_path(D2), 3, 2, D2)
+    files = spark.createDataFrame([(_path(D1), D1), (_path(D2), D2)], "log_file_path string, log_file_date date")
+    typed = store.stage("typed", L.clean_typed(L.records_of_files(records_df(spark, rows), files), "appdb"))
+    new = L.new_places(typed, store.log())
+    assert "Join" not in new._jdf.queryExecution().executedPlan().toString()
+    chosen = typed.join(new, L.ROW).select("session_line_num", "file_date")
+    assert sorted(map(tuple, chosen.collect())) == [(1, D1), (2, D1), (3, D1), (4, D2)]
+    L.merge_server_log(store, typed.where(F.col("session_line_num") < 3), dt.datetime(2024, 1, 2, 5))
+    assert L.new_places(typed, store.log()).count() == 2
+
+
 def test_audit_merge_takes_events_whose_log_row_lacks_a_field(spark, store):
     rows = _rows(_path(D1), 1, 2, D1, audit=True)
     rows[0]["location"] = None
